@@ -28,7 +28,7 @@ def currency_text(amount: Column) -> Column:
 
 def percent_text(value: Column) -> Column:
     """The value to one decimal place (ties to even) and '%', without grouping; NULL stays NULL."""
-    return F.concat(F.format_number(value, "0.0"), F.lit("%"))
+    return F.concat(F.call_function("format_number", value, F.lit("0.0")), F.lit("%"))
 
 
 def readable_label(name: Column) -> Column:

@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit as audit_ops
-from ledgerlens.operators import baseline, reconcile, summaries, views
-from ledgerlens.sources.tables import read_ledger, read_product_catalog
+from ledgerlens.operators import baseline, derive, feed_checks, injection, quality, reconcile, summaries, views
+from ledgerlens.operators.upsert import merge_latest
+from ledgerlens.plans import jobs
+from ledgerlens.session import scratch_dir
+from ledgerlens.sources import feed
+from ledgerlens.sources.tables import (
+    read_feed_files,
+    read_feed_lines,
+    read_ledger,
+    read_product_catalog,
+    read_table,
+    table_path,
+)
 
 
 def _audited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +188,161 @@ def stale_profit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.product_line_summary(read_ledger(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
+# -- stored-ledger quality ------------------------------------------------------
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.key_violations(read_ledger(spark, data_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.exact_duplicate_rows(read_ledger(spark, data_dir))
+
+
+def ledger_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ledger_deduplicated(read_ledger(spark, data_dir))
+
+
+def ledger_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ledger_latest_version(read_ledger(spark, data_dir))
+
+
+def current_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit_ops.audit(quality.ledger_latest_version(read_ledger(spark, data_dir)))
+
+
+def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restatement_changes(read_ledger(spark, data_dir))
+
+
+def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_postings(read_ledger(spark, data_dir))
+
+
+def malformed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.malformed_months(read_ledger(spark, data_dir))
+
+
+def orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_products(read_ledger(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dimension_spelling_variants(read_ledger(spark, data_dir))
+
+
+# -- fault injection and detection ---------------------------------------------
+
+
+def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.inject_faults(read_ledger(spark, data_dir))
+
+
+def injection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.injection_totals(read_ledger(spark, data_dir))
+
+
+def injection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.injection_counts(read_ledger(spark, data_dir))
+
+
+def injection_detection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.injection_detection_matrix(_audited(spark, data_dir))
+
+
+def detection_recall_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.detection_recall_by_label(_audited(spark, data_dir))
+
+
+def derived_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name) for name in ["lineitem", "orders", "customer", "nation", "region", "part"]}
+    return derive.derived_ledger(**tables)
+
+
+# -- delivered feeds -------------------------------------------------------------
+
+
+def read_ledger_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.read_ledger_feed(read_feed_lines(spark, data_dir))
+
+
+def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.type_violations(read_feed_lines(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_quarantine(read_feed_lines(spark, data_dir), read_feed_files(spark, data_dir))
+
+
+def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.feed_file_reconciliation(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+
+
+def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.feed_header_check(read_feed_files(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.resent_files(read_feed_files(spark, data_dir))
+
+
+def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.feed_quality_scorecard(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ledger_upsert_job(
+        spark,
+        table_path(data_dir, "ledger"),
+        table_path(data_dir, "feed_lines"),
+        table_path(data_dir, "feed_files"),
+        scratch_dir(spark, "ledger_upsert"),
+    )
+
+
+def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upsert result computed without writing it."""
+    feed_files = read_feed_files(spark, data_dir)
+    accepted = feed.accepted_lines(read_feed_lines(spark, data_dir), feed_files)
+    return merge_latest(read_ledger(spark, data_dir), accepted, feed_files)
+
+
+# -- jobs, writing below the session's shared folder -------------------------------
+
+
+def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.feed_ingest_job(
+        spark, table_path(data_dir, "feed_lines"), table_path(data_dir, "feed_files"), scratch_dir(spark, "feed_ingest")
+    )
+
+
+def audit_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.audit_report_job(spark, table_path(data_dir, "ledger"), scratch_dir(spark, "audit_report"))
+
+
+def feed_audit_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.feed_audit_report_job(
+        spark, table_path(data_dir, "feed_lines"), table_path(data_dir, "feed_files"), scratch_dir(spark, "feed_audit_report")
+    )
+
+
+def reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = scratch_dir(spark, "reconciliation")
+    return jobs.reconciliation_job(
+        spark, table_path(data_dir, "ledger"), run_dir + "/results", database_location=run_dir + "/warehouse"
+    )
+
+
+def report_bundle_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.report_bundle_write(read_ledger(spark, data_dir), scratch_dir(spark, "report_bundle"))
+
+
+def ledger_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ledger_csv_roundtrip(read_ledger(spark, data_dir), scratch_dir(spark, "ledger_csv"))
+
+
+def ledger_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = scratch_dir(spark, "ledger_table")
+    return jobs.ledger_table_roundtrip(read_ledger(spark, data_dir), "ledger", "ledger_audit", run_dir)

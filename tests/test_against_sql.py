@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from ledgerlens.operators import audit_sql, reconcile
+from ledgerlens.operators import audit_sql, injection, quality, reconcile
+from ledgerlens.operators.derive import DERIVED_LEDGER_SQL
+from ledgerlens.sources import feed
 from ledgerlens.plans import queries as q
 from tests.oracle import assert_same_rows
 
@@ -49,6 +51,22 @@ CASES = [
     ("region_month_reconciliation", q.region_month_reconciliation, reconcile.REGION_MONTH_RECONCILIATION_SQL, ["region", "month"]),
     ("stale_profit_records", q.stale_profit_records, reconcile.STALE_PROFIT_RECORDS_SQL, None),
     ("product_line_summary", q.product_line_summary, reconcile.PRODUCT_LINE_SUMMARY_SQL, ["product_line"]),
+    ("injection_detection_matrix", q.injection_detection_matrix, audit_sql.INJECTION_DETECTION_MATRIX_SQL, None),
+    ("detection_recall_by_label", q.detection_recall_by_label, audit_sql.DETECTION_RECALL_BY_LABEL_SQL, None),
+    ("key_violations", q.key_violations, quality.KEY_VIOLATIONS_SQL, None),
+    ("exact_duplicate_rows", q.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL, None),
+    ("ledger_deduplicated", q.ledger_deduplicated, quality.LEDGER_DEDUPLICATED_SQL, None),
+    ("late_postings", q.late_postings, quality.LATE_POSTINGS_SQL, None),
+    ("malformed_months", q.malformed_months, quality.MALFORMED_MONTHS_SQL, ["rows", "month"]),
+    ("orphan_products", q.orphan_products, quality.ORPHAN_PRODUCTS_SQL, ["rows", "product"]),
+    ("dimension_spelling_variants", q.dimension_spelling_variants, quality.DIMENSION_SPELLING_VARIANTS_SQL, None),
+    ("injection_totals", q.injection_totals, injection.INJECTION_TOTALS_SQL, None),
+    ("injection_counts", q.injection_counts, injection.INJECTION_COUNTS_SQL, ["count", "anomaly_type"]),
+    ("derived_ledger", q.derived_ledger, DERIVED_LEDGER_SQL, None),
+    ("read_ledger_feed", q.read_ledger_feed, feed.READ_LEDGER_FEED_SQL, None),
+    ("type_violations", q.type_violations, feed.TYPE_VIOLATIONS_SQL, None),
+    ("feed_quarantine", q.feed_quarantine, feed.FEED_QUARANTINE_SQL, None),
+    ("feed_ingest_job", q.feed_ingest_job, feed.ACCEPTED_LINES_SQL, None),
 ]
 
 
@@ -57,3 +75,22 @@ CASES = [
 def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql, ordered_by):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(query(spark, data_dir), data_dir, sql, ordered_by)
+
+
+def test_latest_version_keeps_the_last_load_of_each_record(spark, data_root):
+    """Rows of one id that tie on loaded_at may be kept either way, so only the key and time are compared."""
+    for folder in ["sf0.001", "odd"]:
+        data_dir = os.path.join(data_root, folder)
+        latest = q.ledger_latest_version(spark, data_dir).select("record_id", "loaded_at")
+        sql = f"SELECT record_id, loaded_at FROM ({quality.LEDGER_LATEST_VERSION_SQL})"
+        assert_same_rows(latest, data_dir, sql)
+
+
+def test_restatement_changes_agree_where_versions_do_not_tie(spark, data_root):
+    columns = "record_id, versions, first_loaded_at, last_loaded_at"
+    for folder in ["sf0.001", "odd"]:
+        data_dir = os.path.join(data_root, folder)
+        changes = q.restatement_changes(spark, data_dir).select(*columns.split(", "))
+        assert_same_rows(changes, data_dir, f"SELECT {columns} FROM ({quality.RESTATEMENT_CHANGES_SQL})")
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert_same_rows(q.restatement_changes(spark, data_dir), data_dir, quality.RESTATEMENT_CHANGES_SQL)
