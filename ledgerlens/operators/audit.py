@@ -32,9 +32,19 @@ ANOMALY_LOG_COLUMNS = [
 ] + RULE_NAMES
 
 
-def flag_rows(ledger: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Input rows plus the seven rule flags, the spike baseline taken over all of ``ledger``."""
-    stats = with_product_stats(ledger, product_baseline_sample(ledger), "left", max_broadcast_rows)
+def flag_rows(
+    ledger: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
+    """Input rows plus the seven rule flags.
+
+    The spike baseline (product, rev_mean, rev_std) is taken over all of
+    ``ledger`` unless a ``baseline`` computed elsewhere is given.
+    """
+    if baseline is None:
+        baseline = product_baseline_sample(ledger)
+    stats = with_product_stats(ledger, baseline, "left", max_broadcast_rows)
     row_rules = rules.row_rule_columns()
     flags = {name: row_rules[name] for name in ROW_RULE_NAMES}
     flags["revenue_spike"] = rules.revenue_spike(F.col("rev_mean"), F.col("rev_std"))
@@ -52,9 +62,11 @@ def score_flags(flagged: DataFrame, flag_names: list[str] = RULE_NAMES) -> DataF
     )
 
 
-def audit(ledger: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def audit(
+    ledger: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, baseline: DataFrame | None = None
+) -> DataFrame:
     """Every ledger row with its flags, score, verdict, severity and hit count."""
-    return score_flags(flag_rows(ledger, max_broadcast_rows))
+    return score_flags(flag_rows(ledger, max_broadcast_rows, baseline))
 
 
 def rule_flag(ledger: DataFrame, rule_name: str) -> DataFrame:

@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit as audit_ops
-from ledgerlens.operators import baseline, derive, feed_checks, injection, quality, reconcile, summaries, views
+from ledgerlens.operators import (
+    approx,
+    baseline,
+    classifier,
+    derive,
+    feed_checks,
+    injection,
+    iterative,
+    quality,
+    reconcile,
+    summaries,
+    views,
+)
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.plans import jobs
 from ledgerlens.session import scratch_dir
@@ -346,3 +358,27 @@ def ledger_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = scratch_dir(spark, "ledger_table")
     return jobs.ledger_table_roundtrip(read_ledger(spark, data_dir), "ledger", "ledger_audit", run_dir)
+
+
+# -- approximate statistics, robust spikes and the label classifier ----------------
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_revenue_quantiles(read_ledger(spark, data_dir))
+
+
+def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_records(read_ledger(spark, data_dir))
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_products(read_ledger(spark, data_dir))
+
+
+def iterative_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return iterative.iterative_spike_baseline(read_ledger(spark, data_dir))
+
+
+def anomaly_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = feed.accepted_lines(read_feed_lines(spark, data_dir), read_feed_files(spark, data_dir), keep_empty_text=True)
+    return classifier.anomaly_type_classifier(read_ledger(spark, data_dir), accepted)

@@ -19,10 +19,17 @@ from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 TYPED_FEED_COLUMNS = ["load_id", "line_no"] + FEED_FIELDS
 
 
-def typed_fields() -> list[Column]:
-    """The eleven ledger fields typed from their raw text, in ledger order."""
+def typed_fields(keep_empty_text: bool = False) -> list[Column]:
+    """The eleven ledger fields typed from their raw text, in ledger order.
+
+    Text fields turn the empty string into NULL unless ``keep_empty_text``.
+    """
+
+    def text(name: str) -> Column:
+        return F.col(name) if keep_empty_text else typed_text(F.col(name))
+
     return [
-        (typed_number(name, F.col(name)) if name in FEED_NUMBER_FIELDS else typed_text(F.col(name))).alias(name)
+        (typed_number(name, F.col(name)) if name in FEED_NUMBER_FIELDS else text(name)).alias(name)
         for name in FEED_FIELDS
     ]
 
@@ -84,11 +91,14 @@ def with_rejection(lines: DataFrame, limits: dict[str, int] = TEXT_LIMITS) -> Da
 
 
 def accepted_lines(
-    feed_lines: DataFrame, feed_files: DataFrame, limits: dict[str, int] = TEXT_LIMITS
+    feed_lines: DataFrame,
+    feed_files: DataFrame,
+    limits: dict[str, int] = TEXT_LIMITS,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Typed lines of current deliveries that have no violation and a record id."""
     checked = with_rejection(current_lines(feed_lines, feed_files), limits)
-    return checked.where(F.size("_reasons") == 0).select("load_id", "line_no", *typed_fields())
+    return checked.where(F.size("_reasons") == 0).select("load_id", "line_no", *typed_fields(keep_empty_text))
 
 
 def feed_quarantine(feed_lines: DataFrame, feed_files: DataFrame, limits: dict[str, int] = TEXT_LIMITS) -> DataFrame:
