@@ -53,3 +53,33 @@ def with_product_stats(
     side = bounded_broadcast(stats.withColumnRenamed("product", "_stat_product"), max_broadcast_rows)
     joined = rows.join(side, rows["product"] == side["_stat_product"], how)
     return joined.select(*[rows[c] for c in rows.columns], *[side[c] for c in stat_columns])
+
+
+def revenue_moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Partial revenue moments per group: n, mean and m2 (sum of squared deviations) of non-NULL revenue.
+
+    Moments of disjoint parts merge exactly (see :func:`merge_revenue_moments`),
+    so a baseline can be kept up to date part by part.
+    """
+    revenue = F.col("revenue").cast("double")
+    return (
+        rows.where(F.col("revenue").isNotNull() & F.col("product").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count(revenue).alias("n"),
+            F.avg(revenue).alias("mean"),
+            (F.var_pop(revenue) * F.count(revenue)).alias("m2"),
+        )
+    )
+
+
+def merge_revenue_moments(moments: DataFrame) -> DataFrame:
+    """(product, rev_mean, rev_std) from partial moments, combined with the parallel variance formula."""
+    totals = moments.groupBy("product").agg(
+        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("rev_mean")
+    )
+    spread = moments.join(totals, "product").groupBy("product", "_n", "rev_mean").agg(
+        F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("rev_mean")) ** 2).alias("_m2")
+    )
+    deviation = F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
+    return spread.select("product", "rev_mean", deviation.alias("rev_std"))

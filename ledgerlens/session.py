@@ -44,12 +44,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it holds at most ``max_rows`` rows.
 
-    The side table is persisted and counted once, so the later join reuses
-    the materialised rows instead of computing them again.
-    Beyond the bound the table is returned unmarked and the join falls back
+    The side table is checkpointed to the shared folder first, so it is
+    computed once, counted from the stored rows, and survives the loss of
+    an executor.  (A cached copy would also be reused by any later query
+    with the same plan, even after the underlying files changed.)  Beyond
+    the bound the stored table is returned unmarked and the join falls back
     to a shuffle join, where adaptive execution splits skewed keys.
     """
-    small = small.persist()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    ensure_checkpoint_dir(small.sparkSession)
+    stored = small.checkpoint(eager=True)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
