@@ -44,15 +44,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it holds at most ``max_rows`` rows.
 
-    The side table is checkpointed to the shared folder first, so it is
-    computed once, counted from the stored rows, and survives the loss of
-    an executor.  (A cached copy would also be reused by any later query
-    with the same plan, even after the underlying files changed.)  Beyond
-    the bound the stored table is returned unmarked and the join falls back
-    to a shuffle join, where adaptive execution splits skewed keys.
+    The side table is computed once: held in memory just long enough to be
+    counted and checkpointed to the shared folder, then released.  The
+    checkpointed copy survives the loss of an executor and, unlike a cached
+    plan, can never be picked up by a later query after the underlying files
+    changed.  Beyond the bound the stored table is returned unmarked and the
+    join falls back to a shuffle join, where adaptive execution splits
+    skewed keys.
     """
     ensure_checkpoint_dir(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
+    held = small.persist()
+    try:
+        rows = held.count()
+        stored = held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+    if rows <= max_rows:
         return F.broadcast(stored)
     return stored
