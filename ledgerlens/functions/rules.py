@@ -17,24 +17,45 @@ def _never_null(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+# Raw conditions: NULL when an operand is NULL.  As ``WHERE`` predicates they
+# keep NULL rows out and are pushed down into the Parquet scan; the flag forms
+# below turn NULL into false so that a flag column is never NULL.
+
+
+def negative_revenue_condition() -> Column:
+    return F.col("revenue") < 0
+
+
+def cost_exceeds_revenue_condition() -> Column:
+    return F.col("cost") > F.col("revenue")
+
+
+def units_zero_revenue_exists_condition() -> Column:
+    return (F.col("units_sold") == 0) & (F.col("revenue") > 0)
+
+
+def zero_revenue_condition() -> Column:
+    return (F.col("revenue") == 0) & (F.col("units_sold") > 0)
+
+
 def negative_revenue() -> Column:
     """Revenue below zero."""
-    return _never_null(F.col("revenue") < 0)
+    return _never_null(negative_revenue_condition())
 
 
 def cost_exceeds_revenue() -> Column:
     """Cost strictly above revenue, also when revenue is zero or negative."""
-    return _never_null(F.col("cost") > F.col("revenue"))
+    return _never_null(cost_exceeds_revenue_condition())
 
 
 def units_zero_revenue_exists() -> Column:
     """Nothing sold, yet revenue booked."""
-    return _never_null((F.col("units_sold") == 0) & (F.col("revenue") > 0))
+    return _never_null(units_zero_revenue_exists_condition())
 
 
 def zero_revenue() -> Column:
     """Units sold, yet no revenue."""
-    return _never_null((F.col("revenue") == 0) & (F.col("units_sold") > 0))
+    return _never_null(zero_revenue_condition())
 
 
 def missing_region() -> Column:

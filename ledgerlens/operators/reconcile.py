@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import (
     cost_exceeds_revenue,
+    cost_exceeds_revenue_condition,
     has_region,
     margin_pct,
     negative_revenue,
+    negative_revenue_condition,
     units_zero_revenue_exists,
+    units_zero_revenue_exists_condition,
 )
 from ledgerlens.operators.baseline import product_baseline_population, with_product_stats
 from ledgerlens.schema import MONEY_SUM
@@ -65,7 +68,7 @@ ORDER BY revenue, record_id NULLS LAST
 def negative_revenue_records(ledger: DataFrame) -> DataFrame:
     """Rows with revenue below zero, most negative first."""
     return (
-        ledger.where(negative_revenue())
+        ledger.where(negative_revenue_condition())
         .select("record_id", "month", "region", "product", "revenue")
         .orderBy(F.col("revenue"), F.col("record_id").asc_nulls_last())
     )
@@ -83,7 +86,7 @@ ORDER BY excess_cost DESC, record_id NULLS LAST
 def cost_overruns(ledger: DataFrame) -> DataFrame:
     """Rows whose cost exceeds revenue, with the exact excess, largest first."""
     return (
-        ledger.where(cost_exceeds_revenue())
+        ledger.where(cost_exceeds_revenue_condition())
         .select(
             "record_id",
             "month",
@@ -150,7 +153,7 @@ WHERE units_sold = 0 AND revenue > 0
 
 def zero_unit_sales(ledger: DataFrame) -> DataFrame:
     """Rows that sold no units yet booked positive revenue, in no particular order."""
-    return ledger.where(units_zero_revenue_exists()).select(
+    return ledger.where(units_zero_revenue_exists_condition()).select(
         "record_id", "month", "region", "product", "units_sold", "revenue"
     )
 
