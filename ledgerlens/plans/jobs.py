@@ -93,7 +93,7 @@ def reconciliation_job(
     ledger_path: str,
     output_dir: str,
     database: str = "ledger_audit",
-    table: str = "financial_data",
+    table: str = "ledger",
     database_location: str | None = None,
 ) -> DataFrame:
     """Recreate the typed ledger table from the input, then write the seven reconciliation result sets.
