@@ -187,3 +187,14 @@ FROM ledger GROUP BY product
 def rule_sql(rule_name: str) -> str:
     """Reference SQL for one rule: (record_id, <rule_name>) per ledger row."""
     return _over_audit(f"SELECT record_id, {rule_name} FROM audit")
+
+CHANNEL_SUMMARY_SQL = _over_audit(
+    """SELECT channel,
+  count(*)::BIGINT AS records,
+  coalesce(sum(revenue) FILTER (WHERE revenue > 0), 0)::DECIMAL(24,2) AS positive_revenue,
+  coalesce(sum(profit), 0)::DECIMAL(24,2) AS total_profit,
+  count_if(is_anomaly)::BIGINT AS anomalies,
+  round(sum(profit) * 100 / nullif(sum(revenue), 0), 2)::DOUBLE AS margin_pct
+FROM audit WHERE channel IS NOT NULL AND channel <> ''
+GROUP BY channel ORDER BY channel"""
+)

@@ -22,6 +22,7 @@ from ledgerlens.functions.rules import (
     units_zero_revenue_exists,
     units_zero_revenue_exists_condition,
 )
+from ledgerlens.functions.text import is_month_label, month_index
 from ledgerlens.operators.baseline import product_baseline_population, with_product_stats
 from ledgerlens.schema import MONEY_SUM
 from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
@@ -297,3 +298,44 @@ def product_line_summary(
     )
     return _with_margin(grouped).orderBy(F.col("product_line").asc_nulls_last())
 
+
+
+MONTH_OVER_MONTH_REVENUE_SQL = """
+WITH m AS (
+  SELECT month, sum(revenue) AS revenue,
+         CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) - 1 AS idx
+  FROM ledger
+  WHERE regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])')
+  GROUP BY month
+)
+SELECT m.month, m.revenue::DECIMAL(24,2) AS total_revenue, p.revenue::DECIMAL(24,2) AS previous_revenue,
+       (m.revenue - p.revenue)::DECIMAL(25,2) AS change,
+       round((m.revenue - p.revenue) * 100 / nullif(abs(p.revenue), 0), 2)::DOUBLE AS change_pct
+FROM m LEFT JOIN m p ON p.idx = m.idx - 1
+ORDER BY m.month
+"""
+
+
+def month_over_month_revenue(ledger: DataFrame) -> DataFrame:
+    """Per valid month label: signed revenue, the previous calendar month's, the change and its percentage.
+
+    Months are totalled first; only those few rows are joined to themselves
+    (month to month - 1), so a gap in the calendar gives a NULL previous
+    month rather than comparing with an older one.  Malformed labels are
+    left out (see ``malformed_months``).
+    """
+    months = (
+        ledger.where(is_month_label(F.col("month")))
+        .groupBy("month")
+        .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
+        .withColumn("_idx", month_index(F.col("month")))
+    )
+    previous = months.select(
+        (F.col("_idx") + 1).alias("_idx"), F.col("total_revenue").alias("previous_revenue")
+    )
+    joined = months.join(previous, "_idx", "left")
+    change = (F.col("total_revenue") - F.col("previous_revenue")).cast("decimal(25,2)")
+    change_pct = F.round(F.try_divide(change * 100, F.abs(F.col("previous_revenue"))), 2).cast("double")
+    return joined.select(
+        "month", "total_revenue", "previous_revenue", change.alias("change"), change_pct.alias("change_pct")
+    ).orderBy("month")

@@ -161,3 +161,24 @@ def top_flagged_products(audited: DataFrame, k: int = 20) -> DataFrame:
         "anomalies",
         (F.col("anomalies") / F.col("records")).cast("double").alias("anomaly_rate"),
     ).orderBy("rank")
+
+
+def channel_summary(audited: DataFrame) -> DataFrame:
+    """Per known sales channel: rows, positive revenue, all profit, anomalies and signed-revenue margin.
+
+    The channel counterpart of :func:`region_summary`; rows with a NULL or
+    empty channel are left out.
+    """
+    known = F.col("channel").isNotNull() & (F.col("channel") != "")
+    return (
+        audited.where(known)
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            _money_sum(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("positive_revenue"),
+            _money_sum(F.col("profit")).alias("total_profit"),
+            F.count_if(F.col("is_anomaly")).alias("anomalies"),
+            margin_pct(F.sum("profit"), F.sum("revenue")).alias("margin_pct"),
+        )
+        .orderBy("channel")
+    )

@@ -127,6 +127,10 @@ def revenue_total_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.revenue_total_variants(_audited(spark, data_dir))
 
 
+def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.channel_summary(_audited(spark, data_dir))
+
+
 def top_flagged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_flagged_products(_audited(spark, data_dir))
 
@@ -194,6 +198,10 @@ def region_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile.region_month_reconciliation(read_ledger(spark, data_dir))
 
 
+def month_over_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.month_over_month_revenue(read_ledger(spark, data_dir))
+
+
 def stale_profit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.stale_profit_records(read_ledger(spark, data_dir))
 

@@ -25,6 +25,8 @@ CASES = [
     ("revenue_total_variants", q.revenue_total_variants, audit_sql.REVENUE_TOTAL_VARIANTS_SQL, None),
     ("top_flagged_products", q.top_flagged_products, audit_sql.TOP_FLAGGED_PRODUCTS_SQL, ["rank", "product"]),
     ("row_margin", q.row_margin, audit_sql.ROW_MARGIN_SQL, None),
+    ("channel_summary", q.channel_summary, audit_sql.CHANNEL_SUMMARY_SQL, ["channel"]),
+    ("month_over_month_revenue", q.month_over_month_revenue, reconcile.MONTH_OVER_MONTH_REVENUE_SQL, ["month"]),
     ("product_baseline_sample", q.product_baseline_sample, audit_sql.PRODUCT_BASELINE_SAMPLE_SQL, None),
     ("product_baseline_population", q.product_baseline_population, audit_sql.PRODUCT_BASELINE_POPULATION_SQL, None),
     ("rule_negative_revenue", q.rule_negative_revenue, audit_sql.rule_sql("negative_revenue"), None),

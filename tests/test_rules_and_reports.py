@@ -110,3 +110,27 @@ def test_severe_loss_edges_are_exact(spark):
     assert flags["E09"] is True
     assert flags["E12"] is False
     assert flags["E02"] is True
+
+
+def test_header_check_handles_order_case_and_extra_names(spark):
+    import datetime
+
+    from ledgerlens.operators.feed_checks import feed_header_check
+    from ledgerlens.schema import FEED_FILE_SCHEMA
+
+    received = datetime.datetime(2023, 2, 1)
+    # Made-up delivery headers: reordered, without label, with spaces, case changes and an extra column.
+    headers = [
+        "Channel,Month,Record_ID,Region,Unit_Price,Anomaly_Type,Product,Profit,Revenue,Cost,Units_Sold",
+        "Unit_Price,Record_ID,Units_Sold,Revenue,Product,Channel,Cost,Month,Profit,Region",
+        "record_id, month ,Region,Product,Channel,Units_Sold,Unit_Price,Revenue,Cost,Notes",
+        "Record_ID,Month,Region,Product,Channel,Units_Sold,Unit_Price,Revenue,Cost,Profit,Anomaly_Type",
+    ]
+    files = spark.createDataFrame(
+        [(i, f"f{i}.csv", "erp-export", "2023-01", received, 1, h) for i, h in enumerate(headers)], FEED_FILE_SCHEMA
+    )
+    rows = {r.load_id: r for r in feed_header_check(files).collect()}
+    assert (rows[0].missing, rows[0].unknown, rows[0].has_label, rows[0].in_order) == ([], [], True, False)
+    assert (rows[1].missing, rows[1].unknown, rows[1].has_label, rows[1].in_order) == ([], [], False, False)
+    assert (rows[2].missing, rows[2].unknown, rows[2].has_label, rows[2].in_order) == (["Profit"], ["Notes"], False, True)
+    assert (rows[3].missing, rows[3].unknown, rows[3].has_label, rows[3].in_order) == ([], [], True, True)
