@@ -76,8 +76,9 @@ def severe_loss(threshold_pct: int = 20) -> Column:
     revenue it is ``100 * profit < -t * revenue``, for negative revenue the
     inequality turns round.  Zero or missing revenue gives a margin of 0.
     """
-    scaled_profit = F.col("profit") * 100
-    bound = F.col("revenue") * (-threshold_pct)
+    # Narrow literal types keep both products within 18 digits, on Spark's fast decimal path.
+    scaled_profit = F.col("profit") * F.lit(100).cast("decimal(3,0)")
+    bound = F.col("revenue") * F.lit(-threshold_pct).cast("decimal(3,0)")
     return _never_null(
         F.when(F.col("revenue") > 0, scaled_profit < bound)
         .when(F.col("revenue") < 0, scaled_profit > bound)

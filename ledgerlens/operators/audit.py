@@ -53,12 +53,12 @@ def flag_rows(
 
 def score_flags(flagged: DataFrame, flag_names: list[str] = RULE_NAMES) -> DataFrame:
     """Append anomaly_score, is_anomaly, severity and flag_count to rows that carry the flags."""
-    score = rules.weighted_score(flag_names)
-    return (
-        flagged.withColumn("anomaly_score", score)
-        .withColumn("is_anomaly", F.col("anomaly_score") > 0)
-        .withColumn("severity", rules.severity(F.col("anomaly_score")))
-        .withColumn("flag_count", rules.hit_count(flag_names))
+    scored = flagged.select("*", rules.weighted_score(flag_names).alias("anomaly_score"))
+    return scored.select(
+        "*",
+        (F.col("anomaly_score") > 0).alias("is_anomaly"),
+        rules.severity(F.col("anomaly_score")).alias("severity"),
+        rules.hit_count(flag_names).alias("flag_count"),
     )
 
 
