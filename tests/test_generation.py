@@ -84,3 +84,26 @@ def test_every_spike_is_flagged_in_round_one(spark, data_root):
     round_one = robust.where(F.col("flagged_round") == 1).count()
     assert round_one == spikes.where("revenue_spike").count()
     assert robust.where(F.col("product").isNull() & F.col("robust_spike")).isEmpty()
+
+
+def test_generated_ledger_has_one_row_per_combination_and_gapless_ids(spark):
+    from ledgerlens.operators.synth import generate_ledger, month_labels
+
+    months = month_labels("2023-11", 3)
+    assert months == ["2023-11", "2023-12", "2024-01"]
+    ledger = generate_ledger(spark, months, ["North", "South"], ["P1", "P2", "P3"], ["Web", "Store"], replicas=2)
+    rows = ledger.collect()
+    assert len(rows) == 3 * 2 * 3 * 2 * 2
+    assert [r.record_id for r in rows] == [f"TXN{i:05d}" for i in range(1, len(rows) + 1)]
+    assert rows[0].month == "2023-11" and rows[0].region == "North" and rows[0].product == "P1"
+    assert rows[-1].month == "2024-01" and rows[-1].channel == "Store"
+    for r in rows:
+        assert 100 <= r.units_sold <= 1000
+        assert Decimal("50") <= r.unit_price <= Decimal("500")
+        assert r.revenue == (r.units_sold * r.unit_price).quantize(Decimal("0.01"))
+        assert Decimal("0.39") * r.revenue <= r.cost <= Decimal("0.71") * r.revenue
+        assert r.profit == r.revenue - r.cost
+    again = generate_ledger(spark, months, ["North", "South"], ["P1", "P2", "P3"], ["Web", "Store"], replicas=2)
+    assert again.repartition(5).exceptAll(ledger).isEmpty()
+    faulty = injection.inject_faults(ledger)
+    assert faulty.count() == len(rows)
