@@ -1,11 +1,15 @@
 """Spike detection with a baseline that is cleaned round by round.
 
-Round 1 is the plain spike rule.  Every later round recomputes the
-baseline of each product without the rows flagged so far and flags what now
-stands out, until a round flags nothing or ``max_rounds`` is reached.  Only
-products that gained a flag in the previous round can change, so each round
-works on those products alone.  Flags are kept in a small table (row id ->
-round) that is checkpointed every round to cut the growing lineage.
+Round 1 is the plain spike rule.  Every later round recomputes the baseline
+of each product without the rows flagged so far and flags what now stands
+out, until a round flags nothing or ``max_rounds`` is reached.
+
+Only products that gained a flag in a round can change in the next one, so
+the rows carry their own state (``flagged_round``) and each round rewrites
+just the rows of those products; the rows of every other product are
+settled and set aside.  Rows are never joined by row identity: a round is a
+per-product aggregate, a broadcast of the (checked) baseline and a
+checkpoint of the still-active rows, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,46 +19,49 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import revenue_spike
 from ledgerlens.operators.baseline import product_baseline_sample, with_product_stats
-from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, ensure_checkpoint_dir
+from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, checked_side, stored
+
+OUTPUT_COLUMNS = ["record_id", "product", "revenue", "flagged_round"]
+
+
+def _flag_round(active: DataFrame, round_no: int, k: float, max_broadcast_rows: int) -> DataFrame:
+    """Active rows with ``flagged_round`` set to ``round_no`` where they now stand out."""
+    unflagged = active.where(F.col("flagged_round").isNull())
+    stats = with_product_stats(active, product_baseline_sample(unflagged), "left", max_broadcast_rows)
+    newly = F.col("flagged_round").isNull() & revenue_spike(F.col("rev_mean"), F.col("rev_std"), k)
+    return stats.select(
+        "record_id",
+        "product",
+        "revenue",
+        F.coalesce(F.col("flagged_round"), F.when(newly, F.lit(round_no))).cast("int").alias("flagged_round"),
+    )
 
 
 def iterative_spike_baseline(
     ledger: DataFrame, max_rounds: int = 20, k: float = 3.0, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """(record_id, product, revenue, robust_spike, flagged_round) for every ledger row."""
-    ensure_checkpoint_dir(ledger.sparkSession)
-    rows = (
-        ledger.select("record_id", "product", "revenue")
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    candidates = rows.where(F.col("product").isNotNull() & F.col("revenue").isNotNull())
-    flagged = None
-    active = None
+    rows = ledger.select("record_id", "product", "revenue", F.lit(None).cast("int").alias("flagged_round"))
+    eligible = F.col("product").isNotNull() & F.col("revenue").isNotNull()
+    settled = [rows.where(~eligible)]
+    active = rows.where(eligible)
     for round_no in range(1, max_rounds + 1):
-        pool = candidates
-        if active is not None:
-            pool = pool.join(bounded_broadcast(active, max_broadcast_rows), "product", "left_semi")
-        if flagged is not None:
-            pool = pool.join(flagged.select("_row_id"), "_row_id", "left_anti")
-        stats = with_product_stats(pool, product_baseline_sample(pool), "inner", max_broadcast_rows)
-        newly = (
-            stats.where(revenue_spike(F.col("rev_mean"), F.col("rev_std"), k))
-            .select("_row_id", "product", F.lit(round_no).alias("flagged_round"))
-            .checkpoint()
+        updated = stored(_flag_round(active, round_no, k, max_broadcast_rows))
+        changed, changed_count = checked_side(
+            updated.where(F.col("flagged_round") == round_no).select("product").distinct(), max_broadcast_rows
         )
-        if newly.isEmpty():
+        if changed_count == 0:
+            active = updated
             break
-        flagged = newly if flagged is None else flagged.unionByName(newly).checkpoint()
-        active = newly.select("product").distinct()
-    if flagged is None:
-        result = rows.withColumn("flagged_round", F.lit(None).cast("int"))
-    else:
-        result = rows.join(flagged.select("_row_id", "flagged_round"), "_row_id", "left")
+        settled.append(updated.join(changed, "product", "left_anti"))
+        active = updated.join(changed, "product", "left_semi")
+    result = active
+    for part in settled:
+        result = result.unionByName(part)
     return result.select(
         "record_id",
         "product",
         "revenue",
         F.col("flagged_round").isNotNull().alias("robust_spike"),
-        F.col("flagged_round").cast("int").alias("flagged_round"),
+        "flagged_round",
     )

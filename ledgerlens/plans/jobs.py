@@ -19,7 +19,13 @@ from ledgerlens.operators import reconcile, summaries, views
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
-from ledgerlens.sources.feed import accepted_lines, feed_quarantine
+from ledgerlens.sources.feed import (
+    TYPED_FEED_COLUMNS,
+    accepted_lines,
+    current_lines,
+    typed_fields,
+    with_rejection,
+)
 
 # The report datasets of an audit, in the order they are written.
 REPORT_TABLES = {
@@ -119,9 +125,20 @@ def feed_ingest_job(spark: SparkSession, feed_lines_path: str, feed_files_path:
     """
     feed_lines = spark.read.parquet(feed_lines_path)
     feed_files = spark.read.parquet(feed_files_path)
-    accepted_path = os.path.join(output_dir, "ledger_feed")
-    _replace(accepted_lines(feed_lines, feed_files), accepted_path)
-    _replace(feed_quarantine(feed_lines, feed_files), os.path.join(output_dir, "quarantine"))
+    checked = with_rejection(current_lines(feed_lines, feed_files)).select(
+        "load_id", "line_no", *typed_fields(), F.col("record_id").alias("_raw_record_id"), "_reasons"
+    )
+    # Lines are typed and checked once and held while both outputs are written.
+    checked = checked.persist()
+    try:
+        accepted_path = os.path.join(output_dir, "ledger_feed")
+        _replace(checked.where(F.size("_reasons") == 0).select(*TYPED_FEED_COLUMNS), accepted_path)
+        rejected = checked.where(F.size("_reasons") > 0).select(
+            "load_id", "line_no", F.col("_raw_record_id").alias("record_id"), F.col("_reasons").alias("reasons")
+        )
+        _replace(rejected, os.path.join(output_dir, "quarantine"))
+    finally:
+        checked.unpersist()
     return spark.read.parquet(accepted_path)
 
 

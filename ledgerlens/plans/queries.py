@@ -25,7 +25,7 @@ from ledgerlens.operators import (
 )
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.plans import jobs
-from ledgerlens.session import ensure_checkpoint_dir, scratch_dir
+from ledgerlens.session import scratch_dir, stored
 from ledgerlens.sources import feed
 from ledgerlens.sources.tables import (
     read_feed_files,
@@ -231,8 +231,7 @@ def ledger_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each record, stored once, then audited (baseline over those rows)."""
-    ensure_checkpoint_dir(spark)
-    return audit_ops.audit(quality.ledger_latest_version(read_ledger(spark, data_dir)).checkpoint())
+    return audit_ops.audit(stored(quality.ledger_latest_version(read_ledger(spark, data_dir))))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:

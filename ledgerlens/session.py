@@ -41,24 +41,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it holds at most ``max_rows`` rows.
-
-    The side table is computed once: held in memory just long enough to be
-    counted and checkpointed to the shared folder, then released.  The
-    checkpointed copy survives the loss of an executor and, unlike a cached
-    plan, can never be picked up by a later query after the underlying files
-    changed.  Beyond the bound the stored table is returned unmarked and the
-    join falls back to a shuffle join, where adaptive execution splits
-    skewed keys.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared folder, with its lineage cut.
+
+    The rows are held in memory only while the checkpoint is written (so they
+    are not computed twice) and released right after; the stored copy
+    survives the loss of an executor.  Unlike a cached plan, it can never be
+    picked up by a later query after the underlying files changed.
     """
-    ensure_checkpoint_dir(small.sparkSession)
-    held = small.persist()
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist()
     try:
-        rows = held.count()
-        stored = held.checkpoint(eager=True)
+        return held.checkpoint(eager=True)
     finally:
         held.unpersist()
-    if rows <= max_rows:
-        return F.broadcast(stored)
-    return stored
+
+
+def checked_side(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """A side table stored once, with its row count; marked for broadcast when at most ``max_rows`` rows.
+
+    Beyond the bound the stored table is returned unmarked and the join
+    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    """
+    side = stored(small)
+    rows = side.count()
+    return (F.broadcast(side) if rows <= max_rows else side), rows
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` stored once and marked for broadcast if it holds at most ``max_rows`` rows."""
+    return checked_side(small, max_rows)[0]

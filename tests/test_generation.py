@@ -107,3 +107,37 @@ def test_generated_ledger_has_one_row_per_combination_and_gapless_ids(spark):
     assert again.repartition(5).exceptAll(ledger).isEmpty()
     faulty = injection.inject_faults(ledger)
     assert faulty.count() == len(rows)
+
+
+def _iterative_by_hand(frame, max_rounds=20, k=3.0):
+    """The cleaned-baseline spike rounds computed row by row in pandas, for comparison."""
+    import pandas as pd
+
+    frame = frame.copy()
+    frame["rev"] = frame["revenue"].astype("float64")
+    frame["flagged_round"] = pd.NA
+    eligible = frame["product"].notna() & frame["rev"].notna()
+    for round_no in range(1, max_rounds + 1):
+        open_rows = eligible & frame["flagged_round"].isna()
+        stats = frame[open_rows].groupby("product")["rev"].agg(["mean", "std"])
+        joined = frame[open_rows].join(stats, on="product")
+        hits = joined.index[joined["rev"] > joined["mean"] + k * joined["std"]]
+        if len(hits) == 0:
+            break
+        frame.loc[hits, "flagged_round"] = round_no
+    return frame
+
+
+def test_iterative_baseline_matches_a_row_by_row_computation(spark, data_root):
+    path = os.path.join(data_root, "odd", "ledger.parquet")
+    by_hand = _iterative_by_hand(spark.read.parquet(path).select("record_id", "product", "revenue").toPandas())
+    expected = sorted(
+        (r.record_id or "", r.product or "", str(r.revenue), -1 if r.flagged_round is None or str(r.flagged_round) == "<NA>" else int(r.flagged_round))
+        for r in by_hand.itertuples()
+    )
+    robust = iterative.iterative_spike_baseline(spark.read.parquet(path)).collect()
+    actual = sorted(
+        (r.record_id or "", r.product or "", str(r.revenue), -1 if r.flagged_round is None else r.flagged_round)
+        for r in robust
+    )
+    assert actual == expected
