@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
+from ledgerlens.functions.ordering import sort_spread
 from ledgerlens.operators.baseline import product_baseline_sample, with_product_stats
 from ledgerlens.schema import LEDGER_CORE_COLUMNS, ROW_RULE_NAMES, RULE_NAMES
 from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS
@@ -83,11 +84,8 @@ def row_margin(ledger: DataFrame) -> DataFrame:
 
 def anomaly_log(audited: DataFrame) -> DataFrame:
     """Flagged rows, worst first: score descending, then record_id with NULL ids last."""
-    return (
-        audited.where(F.col("is_anomaly"))
-        .select(*ANOMALY_LOG_COLUMNS)
-        .orderBy(F.col("anomaly_score").desc(), F.col("record_id").asc_nulls_last())
-    )
+    flagged = audited.where(F.col("is_anomaly")).select(*ANOMALY_LOG_COLUMNS)
+    return sort_spread(flagged, F.col("anomaly_score").desc(), F.col("record_id").asc_nulls_last())
 
 
 def clean_records(audited: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_spread
 from ledgerlens.functions.rules import (
     cost_exceeds_revenue,
     cost_exceeds_revenue_condition,
@@ -68,11 +69,8 @@ ORDER BY revenue, record_id NULLS LAST
 
 def negative_revenue_records(ledger: DataFrame) -> DataFrame:
     """Rows with revenue below zero, most negative first."""
-    return (
-        ledger.where(negative_revenue_condition())
-        .select("record_id", "month", "region", "product", "revenue")
-        .orderBy(F.col("revenue"), F.col("record_id").asc_nulls_last())
-    )
+    rows = ledger.where(negative_revenue_condition()).select("record_id", "month", "region", "product", "revenue")
+    return sort_spread(rows, F.col("revenue"), F.col("record_id").asc_nulls_last())
 
 
 COST_OVERRUNS_SQL = """
@@ -86,19 +84,16 @@ ORDER BY excess_cost DESC, record_id NULLS LAST
 
 def cost_overruns(ledger: DataFrame) -> DataFrame:
     """Rows whose cost exceeds revenue, with the exact excess, largest first."""
-    return (
-        ledger.where(cost_exceeds_revenue_condition())
-        .select(
-            "record_id",
-            "month",
-            "region",
-            "product",
-            "revenue",
-            "cost",
-            (F.col("cost") - F.col("revenue")).cast("decimal(15,2)").alias("excess_cost"),
-        )
-        .orderBy(F.col("excess_cost").desc(), F.col("record_id").asc_nulls_last())
+    rows = ledger.where(cost_exceeds_revenue_condition()).select(
+        "record_id",
+        "month",
+        "region",
+        "product",
+        "revenue",
+        "cost",
+        (F.col("cost") - F.col("revenue")).cast("decimal(15,2)").alias("excess_cost"),
     )
+    return sort_spread(rows, F.col("excess_cost").desc(), F.col("record_id").asc_nulls_last())
 
 
 ZSCORE_OUTLIERS_WITH_STATS_SQL = """
@@ -140,9 +135,8 @@ def zscore_outliers(
     outliers = joined.where(revenue > F.col("avg_rev") + F.lit(k) * F.col("std_rev"))
     z = F.round(F.try_divide(revenue - F.col("avg_rev"), F.nullif(F.col("std_rev"), F.lit(0.0))), 2)
     stats = ["avg_rev", "std_rev"] if with_stats else []
-    return outliers.select(
-        "record_id", "region", "product", "revenue", *stats, z.alias("z_score")
-    ).orderBy(F.col("z_score").desc(), F.col("record_id"))
+    rows = outliers.select("record_id", "region", "product", "revenue", *stats, z.alias("z_score"))
+    return sort_spread(rows, F.col("z_score").desc(), F.col("record_id"))
 
 
 ZERO_UNIT_SALES_SQL = """
