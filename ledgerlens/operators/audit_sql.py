@@ -198,3 +198,12 @@ CHANNEL_SUMMARY_SQL = _over_audit(
 FROM audit WHERE channel IS NOT NULL AND channel <> ''
 GROUP BY channel ORDER BY channel"""
 )
+
+REGION_PRODUCT_LINE_ANOMALIES_SQL = _over_audit(
+    """SELECT a.region, c.product_line, count(*)::BIGINT AS records, count_if(a.is_anomaly)::BIGINT AS anomalies,
+  count_if(a.is_anomaly)::DOUBLE / count(*) AS anomaly_rate
+FROM audit a LEFT JOIN product_catalog c ON a.product = c.product
+WHERE a.region IS NOT NULL AND a.region <> ''
+GROUP BY a.region, c.product_line
+ORDER BY a.region, c.product_line NULLS LAST"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import has_region, margin_pct
 from ledgerlens.schema import MONEY_SUM, RULE_NAMES, SEVERITIES
+from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 
 def _money_sum(column, zero_if_none: bool = True):
@@ -182,3 +183,28 @@ def channel_summary(audited: DataFrame) -> DataFrame:
         )
         .orderBy("channel")
     )
+
+
+def region_product_line_anomalies(
+    audited: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Rows, anomalies and anomaly rate per known region and catalog product line.
+
+    Products missing from the catalog (or NULL) form a NULL product line.
+    The audit is first reduced to one row per (region, product) -- combined
+    map-side -- and only those rows meet the catalog.
+    """
+    per_product = (
+        audited.where(has_region())
+        .groupBy("region", "product")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("is_anomaly")).alias("_anomalies"))
+    )
+    lines = bounded_broadcast(catalog.select("product", "product_line"), max_broadcast_rows)
+    grouped = (
+        per_product.join(lines, "product", "left")
+        .groupBy("region", "product_line")
+        .agg(F.sum("_rows").cast("bigint").alias("records"), F.sum("_anomalies").cast("bigint").alias("anomalies"))
+    )
+    return grouped.withColumn("anomaly_rate", (F.col("anomalies") / F.col("records")).cast("double")).orderBy(
+        "region", F.col("product_line").asc_nulls_last()
+    )

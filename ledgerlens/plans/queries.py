@@ -131,6 +131,10 @@ def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.channel_summary(_audited(spark, data_dir))
 
 
+def region_product_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.region_product_line_anomalies(_audited(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
 def top_flagged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_flagged_products(_audited(spark, data_dir))
 

@@ -26,6 +26,12 @@ CASES = [
     ("top_flagged_products", q.top_flagged_products, audit_sql.TOP_FLAGGED_PRODUCTS_SQL, ["rank", "product"]),
     ("row_margin", q.row_margin, audit_sql.ROW_MARGIN_SQL, None),
     ("channel_summary", q.channel_summary, audit_sql.CHANNEL_SUMMARY_SQL, ["channel"]),
+    (
+        "region_product_line_anomalies",
+        q.region_product_line_anomalies,
+        audit_sql.REGION_PRODUCT_LINE_ANOMALIES_SQL,
+        ["region", "product_line"],
+    ),
     ("month_over_month_revenue", q.month_over_month_revenue, reconcile.MONTH_OVER_MONTH_REVENUE_SQL, ["month"]),
     ("product_baseline_sample", q.product_baseline_sample, audit_sql.PRODUCT_BASELINE_SAMPLE_SQL, None),
     ("product_baseline_population", q.product_baseline_population, audit_sql.PRODUCT_BASELINE_POPULATION_SQL, None),
