@@ -136,6 +136,11 @@ def has_region() -> Column:
     return F.col("region").isNotNull() & (F.col("region") != "")
 
 
+def has_positive_revenue() -> Column:
+    """Revenue above zero: the row filter of the monthly and product reports."""
+    return F.col("revenue") > 0
+
+
 def margin_pct(profit_sum: Column, revenue_sum: Column) -> Column:
     """100 x profit / revenue from exact decimal sums, rounded half up to 2 places, as a double.
 

@@ -35,11 +35,16 @@ def _labelled(name: str) -> F.Column:
     return F.col("anomaly_type") == name
 
 
-def inject_faults(ledger: DataFrame, seed: int = 99) -> DataFrame:
-    """The ledger with at most one labelled fault per row; the label replaces anomaly_type."""
+def inject_faults(ledger: DataFrame, seed: int = 99, rates: list[tuple[float, str]] = FAULT_RATES) -> DataFrame:
+    """The ledger with at most one labelled fault per row; the label replaces anomaly_type.
+
+    ``rates`` lists (upper end of the draw interval, fault) in increasing
+    order; a row whose draw falls below no upper end keeps its values and
+    gets the empty label.
+    """
     draw = row_draw(seed, LEDGER_COLUMNS)
     label = F.lit("")
-    for upper, name in reversed(FAULT_RATES):
+    for upper, name in reversed(rates):
         label = F.when(F.col("_draw") < upper, F.lit(name)).otherwise(label)
     revenue = (
         F.when(_labelled("Negative Revenue"), -F.abs(F.col("revenue")))

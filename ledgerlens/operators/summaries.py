@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.rules import has_region, margin_pct
+from ledgerlens.functions.rules import has_positive_revenue, has_region, margin_pct
 from ledgerlens.schema import MONEY_SUM, RULE_NAMES, SEVERITIES
 from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
@@ -58,7 +58,7 @@ def region_summary(audited: DataFrame) -> DataFrame:
 def monthly_summary(audited: DataFrame) -> DataFrame:
     """Per month label, over rows with revenue above zero: revenue, profit, anomalies."""
     return (
-        audited.where((F.col("revenue") > 0) & F.col("month").isNotNull())
+        audited.where(has_positive_revenue() & F.col("month").isNotNull())
         .groupBy("month")
         .agg(
             _money_sum(F.col("revenue")).alias("revenue"),
@@ -72,7 +72,7 @@ def monthly_summary(audited: DataFrame) -> DataFrame:
 def product_summary(audited: DataFrame) -> DataFrame:
     """Per product, over rows with revenue above zero: revenue, units, anomalies."""
     return (
-        audited.where((F.col("revenue") > 0) & F.col("product").isNotNull())
+        audited.where(has_positive_revenue() & F.col("product").isNotNull())
         .groupBy("product")
         .agg(
             _money_sum(F.col("revenue")).alias("revenue"),

@@ -50,8 +50,11 @@ RECONCILIATION_QUERIES = {
 }
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _replace(df: DataFrame, path: str, data_format: str = "parquet") -> None:
+    writer = df.write.mode("overwrite").format(data_format)
+    if data_format == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
 
 
 def _row_counts(spark: SparkSession, paths: dict[str, str], name_column: str) -> DataFrame:
@@ -66,12 +69,12 @@ def _row_counts(spark: SparkSession, paths: dict[str, str], name_column: str) ->
     return result
 
 
-def write_reports(audited: DataFrame, output_dir: str) -> dict[str, str]:
-    """Write every report table of an audit as its own Parquet dataset; returns name -> path."""
+def write_reports(audited: DataFrame, output_dir: str, data_format: str = "parquet") -> dict[str, str]:
+    """Write every report table of an audit as its own dataset (Parquet, or headed CSV); returns name -> path."""
     paths = {}
     for name, build in REPORT_TABLES.items():
         paths[name] = os.path.join(output_dir, name)
-        _replace(build(audited), paths[name])
+        _replace(build(audited), paths[name], data_format)
     return paths
 
 

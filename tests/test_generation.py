@@ -141,3 +141,30 @@ def test_iterative_baseline_matches_a_row_by_row_computation(spark, data_root):
         for r in robust
     )
     assert actual == expected
+
+
+def test_each_injected_fault_fires_its_own_rule_on_a_clean_ledger(spark):
+    from ledgerlens.operators.synth import generate_ledger, month_labels
+    from ledgerlens.schema import FAULT_RULES
+
+    clean = generate_ledger(
+        spark, month_labels("2023-01", 12), ["North", "South", "East", "West", "Central"],
+        [f"Product_{c}" for c in "ABCDE"], ["Online", "Retail", "Wholesale", "Direct"], replicas=5,
+    )
+    audited = audit_ops.audit(injection.inject_faults(clean))
+    own_rule = F.lit(None).cast("boolean")
+    for label, rule in FAULT_RULES.items():
+        own_rule = F.when(F.col("anomaly_type") == label, F.col(rule)).otherwise(own_rule)
+    stats = {
+        r.anomaly_type: r
+        for r in audited.groupBy("anomaly_type")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~own_rule).alias("missed"), F.count_if("is_anomaly").alias("flagged"))
+        .collect()
+    }
+    assert stats[""].flagged == 0
+    for label in FAULT_RULES:
+        assert stats[label].rows > 0, label
+        if label == "Revenue Spike":
+            assert stats[label].missed < stats[label].rows / 2
+        else:
+            assert stats[label].missed == 0, label
