@@ -31,15 +31,19 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     ledger.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+def read_ledger_csv(
+    spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",), multi_line: bool = False
+) -> DataFrame:
     """Read a headed ledger CSV, binding columns by header name, not position.
 
     Every field is read as text and typed by name; a header with reordered or
     extra columns still lands in the right place, and a missing column
     becomes NULL.  Text equal to one of ``null_tokens`` becomes NULL; numbers
-    or timestamps that do not parse become NULL.
+    or timestamps that do not parse become NULL.  ``multi_line`` allows
+    quoted line breaks inside fields, at the price of reading each file in a
+    single task; leave it off so large files split across tasks.
     """
-    raw = spark.read.options(**_CSV_OPTIONS, multiLine="true").csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
     by_lower = {name.strip().lower(): name for name in raw.columns}
     columns = []
     for field in LEDGER_SCHEMA.fields:
