@@ -1,8 +1,8 @@
 """Display text for the report tables: counts, currency and percentages.
 
 Numbers stay numeric in their own columns; these helpers only add the text a
-report shows beside them.  ``format_number`` rounds half to even, like the
-formatting of the workbook this replaces.
+report shows beside them.  ``format_number`` rounds half to even, as
+spreadsheet number formats do.
 """
 
 from __future__ import annotations

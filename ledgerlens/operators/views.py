@@ -1,7 +1,8 @@
 """Report tables: the audit's figures with the display text a report shows.
 
-These replace the sheets of a single-machine workbook.  Each keeps its
-numbers in typed columns and adds ``*_text`` columns for presentation.
+Each table is what one report page shows: its numbers stay in typed
+columns and ``*_text`` columns add the presentation text, so any reporting
+tool can render them without recomputing anything.
 """
 
 from __future__ import annotations
