@@ -99,3 +99,25 @@ def test_reconciliation_job_writes_seven_result_sets(spark, data_root):
     assert len(counts) == 7
     assert counts["negative_revenue_records"] == q.negative_revenue_records(spark, data_dir).count()
     assert counts["monthly_reconciliation"] == q.monthly_reconciliation(spark, data_dir).count()
+
+
+def test_header_only_and_three_decimal_csv_files(spark):
+    from decimal import Decimal
+
+    from ledgerlens.operators.audit import audit
+    from ledgerlens.operators.summaries import kpi_summary, monthly_summary, region_summary
+
+    empty_dir = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(empty_dir, "part.csv"), "w", encoding="utf-8") as out:
+        out.write("Record_ID,Month,Region,Product,Channel,Units_Sold,Unit_Price,Revenue,Cost,Profit\n")
+    audited = audit(read_ledger_csv(spark, empty_dir))
+    assert tuple(kpi_summary(audited).first()) == (0, 0, 0, 0, 0, Decimal("0.00"))
+    assert region_summary(audited).isEmpty() and monthly_summary(audited).isEmpty()
+
+    odd_dir = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(odd_dir, "part.csv"), "w", encoding="utf-8") as out:
+        # A made-up line whose cost carries an unrounded third decimal place.
+        out.write("Month,Record_ID,Revenue,Cost,Profit,Units_Sold\n")
+        out.write("2023-01,TXN00001,100.00,150.005,-50.00,2\n")
+    row = read_ledger_csv(spark, odd_dir).first()
+    assert row.cost == Decimal("150.01") and row.region is None and row.units_sold == 2
