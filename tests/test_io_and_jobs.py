@@ -121,3 +121,21 @@ def test_header_only_and_three_decimal_csv_files(spark):
         out.write("2023-01,TXN00001,100.00,150.005,-50.00,2\n")
     row = read_ledger_csv(spark, odd_dir).first()
     assert row.cost == Decimal("150.01") and row.region is None and row.units_sold == 2
+
+
+def test_command_line_runs_the_jobs(spark, data_root):
+    from ledgerlens.plans.cli import run
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    summary = run(["audit-report", "--ledger", table_path(data_dir, "ledger"), "--output", out + "/audit"], spark)
+    assert summary.startswith(f"audited {read_ledger(spark, data_dir).count()} rows")
+    summary = run(
+        ["feed-ingest", "--feed-lines", table_path(data_dir, "feed_lines"), "--feed-files",
+         table_path(data_dir, "feed_files"), "--output", out + "/ingest"],
+        spark,
+    )
+    assert summary.startswith(f"loaded {q.feed_ingest_job(spark, data_dir).count()} accepted lines")
+    summary = run(["report-bundle", "--ledger", table_path(data_dir, "ledger"), "--output", out + "/csv", "--format", "csv"], spark)
+    assert summary.startswith("wrote 7 report tables")
+    assert spark.read.option("header", "true").csv(out + "/csv/kpi_cards").count() == 5
