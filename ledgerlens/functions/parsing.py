@@ -20,9 +20,8 @@ from ledgerlens.schema import MONEY, PRICE, TEXT_LIMITS
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# The typed column of each numeric feed field.
-NUMBER_TYPES: dict[str, DataType] = {
-    "units_sold": None,
+# The decimal column type of each money field of the feed.
+MONEY_TYPES: dict[str, DataType] = {
     "unit_price": PRICE,
     "revenue": MONEY,
     "cost": MONEY,
@@ -52,7 +51,7 @@ def typed_money(raw: Column, data_type: DataType = MONEY) -> Column:
 def typed_number(field: str, raw: Column) -> Column:
     if field == "units_sold":
         return typed_units(raw)
-    return typed_money(raw, NUMBER_TYPES[field])
+    return typed_money(raw, MONEY_TYPES[field])
 
 
 def number_violation(field: str, raw: Column) -> Column:
