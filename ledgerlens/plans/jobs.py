@@ -10,6 +10,7 @@ cuts the lineage and lets every report start from stored rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,18 @@ def _replace(df: DataFrame, path: str, data_format: str = "parquet") -> None:
     writer.save(path)
 
 
+def _replace_all(outputs: dict[str, DataFrame], paths: dict[str, str], data_format: str = "parquet") -> None:
+    """Write independent outputs as concurrent Spark jobs, each replacing its dataset.
+
+    Spark runs jobs submitted from several threads side by side, so small
+    outputs share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = [pool.submit(_replace, df, paths[name], data_format) for name, df in outputs.items()]
+        for future in futures:
+            future.result()
+
+
 def _row_counts(spark: SparkSession, paths: dict[str, str], name_column: str) -> DataFrame:
     """(name, rows) for written datasets: one small job over the datasets' own files."""
     counts = [
@@ -71,10 +84,8 @@ def _row_counts(spark: SparkSession, paths: dict[str, str], name_column: str) ->
 
 def write_reports(audited: DataFrame, output_dir: str, data_format: str = "parquet") -> dict[str, str]:
     """Write every report table of an audit as its own dataset (Parquet, or headed CSV); returns name -> path."""
-    paths = {}
-    for name, build in REPORT_TABLES.items():
-        paths[name] = os.path.join(output_dir, name)
-        _replace(build(audited), paths[name], data_format)
+    paths = {name: os.path.join(output_dir, name) for name in REPORT_TABLES}
+    _replace_all({name: build(audited) for name, build in REPORT_TABLES.items()}, paths, data_format)
     return paths
 
 
@@ -111,10 +122,8 @@ def reconciliation_job(
     """
     full_name = save_ledger_table(spark.read.parquet(ledger_path), table, database, database_location)
     stored = read_ledger_table(spark, full_name)
-    paths = {}
-    for name, query in RECONCILIATION_QUERIES.items():
-        paths[name] = os.path.join(output_dir, name)
-        _replace(query(stored), paths[name])
+    paths = {name: os.path.join(output_dir, name) for name in RECONCILIATION_QUERIES}
+    _replace_all({name: query(stored) for name, query in RECONCILIATION_QUERIES.items()}, paths)
     return _row_counts(spark, paths, "query_name")
 
 
@@ -135,11 +144,15 @@ def feed_ingest_job(spark: SparkSession, feed_lines_path: str, feed_files_path:
     checked = checked.persist()
     try:
         accepted_path = os.path.join(output_dir, "ledger_feed")
-        _replace(checked.where(F.size("_reasons") == 0).select(*TYPED_FEED_COLUMNS), accepted_path)
+        accepted = checked.where(F.size("_reasons") == 0).select(*TYPED_FEED_COLUMNS)
         rejected = checked.where(F.size("_reasons") > 0).select(
             "load_id", "line_no", F.col("_raw_record_id").alias("record_id"), F.col("_reasons").alias("reasons")
         )
-        _replace(rejected, os.path.join(output_dir, "quarantine"))
+        checked.count()  # fill the held rows once, before both writes read them concurrently
+        _replace_all(
+            {"accepted": accepted, "quarantine": rejected},
+            {"accepted": accepted_path, "quarantine": os.path.join(output_dir, "quarantine")},
+        )
     finally:
         checked.unpersist()
     return spark.read.parquet(accepted_path)
