@@ -3,10 +3,12 @@
 Each accepted line is stamped with the first instant of its posting month.
 Spark's stateful aggregation keeps one running total per month in the
 checkpointed state store; the watermark trails the latest posting month
-seen by ``lateness``, lines for months older than the watermark are dropped
-as too late, and the state of months behind it is released.  Each batch's
-changed totals are appended to the sink with the batch id; the newest row of
-a month is its current total.
+seen by ``lateness``, and the state of months behind it is released.  Lines
+for months older than the watermark are dropped as too late -- Spark checks
+arriving lines against the watermark the previous micro-batch ended with,
+so a line is dropped from the second batch after the watermark passed its
+month.  Each batch's changed totals are appended to the sink with the batch
+id; the newest row of a month is its current total.
 """
 
 from __future__ import annotations
