@@ -60,8 +60,10 @@ def stored(df: DataFrame) -> DataFrame:
 def checked_side(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """A side table stored once, with its row count; marked for broadcast when at most ``max_rows`` rows.
 
-    Beyond the bound the stored table is returned unmarked and the join
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    Beyond the bound the stored table is returned unmarked and the planner
+    decides on its own size estimate (``spark.sql.autoBroadcastJoinThreshold``):
+    a shuffle join, where adaptive execution splits skewed keys, unless Spark
+    itself finds the table small enough to broadcast.
     """
     side = stored(small)
     rows = side.count()

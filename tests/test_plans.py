@@ -52,3 +52,21 @@ def test_spelling_variants_run_python_only_on_distinct_values(spark, data_root):
     plan = plan_text(q.dimension_spelling_variants(spark, os.path.join(data_root, "sf0.001")))
     python_at = plan.index("ArrowEvalPython")
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_oversized_baseline_falls_back_to_a_shuffle_join_with_the_same_result(spark, data_root):
+    from ledgerlens.operators.audit import audit
+    from ledgerlens.sources.tables import read_ledger
+
+    ledger = read_ledger(spark, os.path.join(data_root, "odd"))
+    broadcast = audit(ledger)
+    expected = broadcast.collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = audit(ledger, max_broadcast_rows=0)
+        plan = plan_text(shuffled)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert sorted(map(str, shuffled.collect())) == sorted(map(str, expected))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
