@@ -10,7 +10,6 @@ cuts the lineage and lets every report start from stored rows.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from ledgerlens.operators import reconcile, summaries, views
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
+from ledgerlens.sources.sinks import replace_dataset as _replace
+from ledgerlens.sources.sinks import replace_datasets as _replace_all
 from ledgerlens.sources.feed import (
     TYPED_FEED_COLUMNS,
     accepted_lines,
@@ -51,25 +52,6 @@ RECONCILIATION_QUERIES = {
 }
 
 
-def _replace(df: DataFrame, path: str, data_format: str = "parquet") -> None:
-    writer = df.write.mode("overwrite").format(data_format)
-    if data_format == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
-
-
-def _replace_all(outputs: dict[str, DataFrame], paths: dict[str, str], data_format: str = "parquet") -> None:
-    """Write independent outputs as concurrent Spark jobs, each replacing its dataset.
-
-    Spark runs jobs submitted from several threads side by side, so small
-    outputs share the cluster instead of waiting for each other.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        futures = [pool.submit(_replace, df, paths[name], data_format) for name, df in outputs.items()]
-        for future in futures:
-            future.result()
-
-
 def _row_counts(spark: SparkSession, paths: dict[str, str], name_column: str) -> DataFrame:
     """(name, rows) for written datasets: one small job over the datasets' own files."""
     counts = [
