@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import is_month_label, month_index
 from ledgerlens.schema import CSV_LABEL_HEADER, CSV_REQUIRED_HEADER, TEXT_LIMITS
-from ledgerlens.sources.feed import record_id_missing, violated_columns
+from ledgerlens.sources.feed import TYPE_VIOLATIONS_SQL, record_id_missing, violated_columns
 
 
 def feed_file_reconciliation(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
@@ -114,3 +114,49 @@ def feed_quality_scorecard(
             for c in ["lines", "violations", "rejected", "repeated_ids", "early_month_lines"]
         ],
     )
+
+
+FEED_FILE_RECONCILIATION_SQL = """
+SELECT f.load_id, f.file_name, f.declared_rows, coalesce(n.actual, 0)::BIGINT AS actual_rows,
+  (coalesce(n.actual, 0) - f.declared_rows)::BIGINT AS difference,
+  CASE WHEN f.declared_rows IS NULL THEN 'undeclared'
+       WHEN coalesce(n.actual, 0) = f.declared_rows THEN 'match' ELSE 'mismatch' END AS status
+FROM feed_files f
+LEFT JOIN (SELECT load_id, count(*) AS actual FROM feed_lines GROUP BY load_id) n USING (load_id)
+"""
+
+RESENT_FILES_SQL = """
+SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at,
+  max(received_at) AS last_received_at, arg_max(load_id, (received_at, load_id)) AS current_load_id
+FROM feed_files GROUP BY file_name HAVING count(*) > 1
+"""
+
+FEED_QUALITY_SCORECARD_SQL = f"""
+WITH v AS ({TYPE_VIOLATIONS_SQL}),
+per_line AS (SELECT load_id, line_no, count(*) AS n FROM v GROUP BY load_id, line_no),
+line_stats AS (
+  SELECT l.load_id, count(*) AS lines, coalesce(sum(p.n), 0) AS violations,
+    count_if(p.n IS NOT NULL OR l.record_id IS NULL OR l.record_id = '') AS rejected
+  FROM feed_lines l LEFT JOIN per_line p USING (load_id, line_no)
+  GROUP BY l.load_id
+),
+repeated AS (
+  SELECT load_id, count(*) AS repeated_ids FROM (
+    SELECT load_id, record_id FROM feed_lines
+    WHERE record_id IS NOT NULL AND record_id <> ''
+    GROUP BY load_id, record_id HAVING count(*) > 1
+  ) GROUP BY load_id
+),
+early AS (
+  SELECT l.load_id, count(*) AS early_month_lines
+  FROM feed_lines l JOIN feed_files f USING (load_id)
+  WHERE regexp_full_match(l.month, '[0-9]{{4}}-(0[1-9]|1[0-2])') AND l.month < f.period
+  GROUP BY l.load_id
+)
+SELECT f.load_id, f.file_name,
+  coalesce(s.lines, 0)::BIGINT AS lines, coalesce(s.violations, 0)::BIGINT AS violations,
+  coalesce(s.rejected, 0)::BIGINT AS rejected, coalesce(r.repeated_ids, 0)::BIGINT AS repeated_ids,
+  coalesce(e.early_month_lines, 0)::BIGINT AS early_month_lines
+FROM feed_files f
+LEFT JOIN line_stats s USING (load_id) LEFT JOIN repeated r USING (load_id) LEFT JOIN early e USING (load_id)
+"""

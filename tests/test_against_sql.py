@@ -7,7 +7,9 @@ import os
 import pytest
 
 from ledgerlens.operators import audit_sql, injection, quality, reconcile
+from ledgerlens.operators import feed_checks
 from ledgerlens.operators.derive import DERIVED_LEDGER_SQL
+from ledgerlens.operators.upsert import merged_ledger_sql
 from ledgerlens.sources import feed
 from ledgerlens.plans import queries as q
 from tests.oracle import assert_same_rows
@@ -75,6 +77,9 @@ CASES = [
     ("type_violations", q.type_violations, feed.TYPE_VIOLATIONS_SQL, None),
     ("feed_quarantine", q.feed_quarantine, feed.FEED_QUARANTINE_SQL, None),
     ("feed_ingest_job", q.feed_ingest_job, feed.ACCEPTED_LINES_SQL, None),
+    ("feed_file_reconciliation", q.feed_file_reconciliation, feed_checks.FEED_FILE_RECONCILIATION_SQL, None),
+    ("resent_files", q.resent_files, feed_checks.RESENT_FILES_SQL, None),
+    ("feed_quality_scorecard", q.feed_quality_scorecard, feed_checks.FEED_QUALITY_SCORECARD_SQL, None),
 ]
 
 
@@ -102,3 +107,12 @@ def test_restatement_changes_agree_where_versions_do_not_tie(spark, data_root):
         assert_same_rows(changes, data_dir, f"SELECT {columns} FROM ({quality.RESTATEMENT_CHANGES_SQL})")
     data_dir = os.path.join(data_root, "sf0.001")
     assert_same_rows(q.restatement_changes(spark, data_dir), data_dir, quality.RESTATEMENT_CHANGES_SQL)
+
+
+def test_merge_keeps_the_latest_version_of_every_record(spark, data_root):
+    """Ledger rows of one id can tie on loaded_at, so the winner's id, time and origin are compared."""
+    columns = "record_id, updated_at, origin"
+    for folder in ["sf0.001", "odd"]:
+        data_dir = os.path.join(data_root, folder)
+        merged = q.merged_ledger(spark, data_dir).select(*columns.split(", "))
+        assert_same_rows(merged, data_dir, f"SELECT {columns} FROM ({merged_ledger_sql(feed.ACCEPTED_LINES_SQL)})")
