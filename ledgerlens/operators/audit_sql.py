@@ -42,8 +42,9 @@ FROM scored
 """
 
 
-def _over_audit(select: str) -> str:
-    return f"WITH audit AS ({AUDIT_SQL})\n{select}"
+def _over_audit(select: str, **more: str) -> str:
+    extra = "".join(f",\n{name} AS ({sql})" for name, sql in more.items())
+    return f"WITH audit AS ({AUDIT_SQL}){extra}\n{select}"
 
 
 ANOMALY_LOG_SQL = _over_audit(
@@ -207,3 +208,66 @@ WHERE a.region IS NOT NULL AND a.region <> ''
 GROUP BY a.region, c.product_line
 ORDER BY a.region, c.product_line NULLS LAST"""
 )
+
+
+_KPIS = """SELECT count(*) AS total_records, count_if(NOT is_anomaly) AS clean_records,
+  count_if(is_anomaly) AS anomalies, count_if(severity = 'CRITICAL') AS critical,
+  coalesce(sum(revenue) FILTER (WHERE revenue > 0 AND NOT revenue_spike), 0)::DECIMAL(24,2) AS clean_revenue
+FROM audit"""
+
+KPI_CARDS_SQL = _over_audit(
+    """SELECT position::INT AS position, label, value::DECIMAL(24,2) AS value, value_text FROM (
+  SELECT 1 AS position, 'Total Records' AS label, total_records AS value, format('{:,}', total_records) AS value_text FROM k
+  UNION ALL SELECT 2, '✅ Clean Records', clean_records, format('{:,}', clean_records) FROM k
+  UNION ALL SELECT 3, '🚨 Anomalies', anomalies, format('{:,}', anomalies) FROM k
+  UNION ALL SELECT 4, '🔴 Critical', critical, format('{:,}', critical) FROM k
+  UNION ALL SELECT 5, '💰 Clean Revenue', clean_revenue, '₹' || format('{:,.0f}', clean_revenue::DOUBLE) FROM k
+)""",
+    k=_KPIS,
+)
+
+ISSUE_BREAKDOWN_SQL = _over_audit(
+    """SELECT row_number() OVER (ORDER BY count DESC, issue_type)::INT AS position,
+  array_to_string(list_transform(string_split(issue_type, '_'), lambda w: upper(w[1]) || w[2:]), ' ') AS label,
+  count, count * 100.0 / total AS pct_of_total,
+  format('{:.1f}', count * 100.0 / total) || '%' AS pct_text
+FROM (SELECT i.issue_type, i.count, (SELECT count(*) FROM audit) AS total FROM i)""",
+    i=ISSUE_COUNTS_SQL[ISSUE_COUNTS_SQL.index("SELECT issue_type, count FROM (") :],
+)
+
+REGION_PERFORMANCE_SQL = _over_audit(
+    """SELECT *, '₹' || format('{:,.0f}', total_revenue::DOUBLE) AS revenue_text,
+  '₹' || format('{:,.0f}', total_profit::DOUBLE) AS profit_text,
+  CASE WHEN avg_margin IS NOT NULL THEN format('{:.1f}', avg_margin) || '%' END AS margin_text
+FROM r ORDER BY region""",
+    r=REGION_SUMMARY_SQL[REGION_SUMMARY_SQL.index("SELECT region,") :],
+)
+
+MONTHLY_TREND_SQL = _over_audit(
+    """SELECT *, '₹' || format('{:,.0f}', revenue::DOUBLE) AS revenue_text,
+  '₹' || format('{:,.0f}', profit::DOUBLE) AS profit_text,
+  CASE WHEN margin_pct IS NULL THEN 'N/A' ELSE format('{:.1f}', margin_pct) || '%' END AS margin_text
+FROM (SELECT *, CASE WHEN revenue > 0 THEN profit::DOUBLE * 100 / revenue::DOUBLE END AS margin_pct FROM m)
+ORDER BY month""",
+    m=MONTHLY_SUMMARY_SQL[MONTHLY_SUMMARY_SQL.index("SELECT month,") :],
+)
+
+ANOMALY_LOG_VIEW_SQL = _over_audit(
+    """SELECT record_id, month, region, product, channel, units_sold, revenue, cost, profit, anomaly_score, severity,
+  """
+    + ",\n  ".join(
+        f"CASE WHEN {flag} THEN '⚠ FLAG' ELSE '✓' END AS {flag}"
+        for flag in [
+            "negative_revenue",
+            "revenue_spike",
+            "cost_exceeds_revenue",
+            "severe_loss",
+            "units_zero_revenue_exists",
+            "zero_revenue",
+            "missing_region",
+        ]
+    )
+    + """
+FROM audit WHERE is_anomaly
+ORDER BY anomaly_score DESC, record_id NULLS LAST"""
+)

@@ -27,6 +27,11 @@ CASES = [
     ("revenue_total_variants", q.revenue_total_variants, audit_sql.REVENUE_TOTAL_VARIANTS_SQL, None),
     ("top_flagged_products", q.top_flagged_products, audit_sql.TOP_FLAGGED_PRODUCTS_SQL, ["rank", "product"]),
     ("row_margin", q.row_margin, audit_sql.ROW_MARGIN_SQL, None),
+    ("kpi_cards", q.kpi_cards, audit_sql.KPI_CARDS_SQL, ["position"]),
+    ("issue_breakdown", q.issue_breakdown, audit_sql.ISSUE_BREAKDOWN_SQL, ["position", "label"]),
+    ("region_performance", q.region_performance, audit_sql.REGION_PERFORMANCE_SQL, ["region"]),
+    ("monthly_trend", q.monthly_trend, audit_sql.MONTHLY_TREND_SQL, ["month"]),
+    ("anomaly_log_view", q.anomaly_log_view, audit_sql.ANOMALY_LOG_VIEW_SQL, ["anomaly_score", "record_id"]),
     ("channel_summary", q.channel_summary, audit_sql.CHANNEL_SUMMARY_SQL, ["channel"]),
     (
         "region_product_line_anomalies",
