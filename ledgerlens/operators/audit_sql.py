@@ -6,10 +6,18 @@ the DataFrame operators.  ``AUDIT_SQL`` is the audit itself; the report
 queries wrap it in a ``WITH audit AS (...)`` clause.
 """
 
-AUDIT_SQL = """
+_LEDGER_PASSTHROUGH = (
+    "record_id, month, region, product, channel, units_sold, unit_price, revenue, cost, profit, "
+    "anomaly_type, posted_at, loaded_at"
+)
+
+
+def audit_sql_over(source: str, passthrough: str = _LEDGER_PASSTHROUGH) -> str:
+    """Reference SQL for the audit of the rows of ``source`` (a table name or a parenthesised query)."""
+    return f"""
 WITH baseline AS (
   SELECT product, avg(revenue::DOUBLE) AS rev_mean, stddev_samp(revenue::DOUBLE) AS rev_std
-  FROM ledger WHERE product IS NOT NULL GROUP BY product
+  FROM {source} AS src WHERE product IS NOT NULL GROUP BY product
 ), flagged AS (
   SELECT l.*,
     coalesce(l.revenue < 0, false) AS negative_revenue,
@@ -21,7 +29,7 @@ WITH baseline AS (
     coalesce(l.units_sold = 0 AND l.revenue > 0, false) AS units_zero_revenue_exists,
     coalesce(l.revenue = 0 AND l.units_sold > 0, false) AS zero_revenue,
     (l.region IS NULL OR l.region = '') AS missing_region
-  FROM ledger l LEFT JOIN baseline b ON l.product = b.product
+  FROM {source} AS l LEFT JOIN baseline b ON l.product = b.product
 ), scored AS (
   SELECT *,
     (5 * negative_revenue::INT + 4 * revenue_spike::INT + 3 * cost_exceeds_revenue::INT
@@ -31,8 +39,7 @@ WITH baseline AS (
      + units_zero_revenue_exists::INT + zero_revenue::INT + missing_region::INT)::INT AS flag_count
   FROM flagged
 )
-SELECT record_id, month, region, product, channel, units_sold, unit_price, revenue, cost, profit,
-  anomaly_type, posted_at, loaded_at,
+SELECT {passthrough},
   negative_revenue, revenue_spike, cost_exceeds_revenue, severe_loss, units_zero_revenue_exists,
   zero_revenue, missing_region, anomaly_score, anomaly_score > 0 AS is_anomaly,
   CASE WHEN anomaly_score >= 5 THEN 'CRITICAL' WHEN anomaly_score >= 3 THEN 'HIGH'
@@ -42,6 +49,9 @@ FROM scored
 """
 
 
+AUDIT_SQL = audit_sql_over("ledger")
+
+
 def _over_audit(select: str, **more: str) -> str:
     extra = "".join(f",\n{name} AS ({sql})" for name, sql in more.items())
     return f"WITH audit AS ({AUDIT_SQL}){extra}\n{select}"
@@ -271,3 +281,8 @@ ANOMALY_LOG_VIEW_SQL = _over_audit(
 FROM audit WHERE is_anomaly
 ORDER BY anomaly_score DESC, record_id NULLS LAST"""
 )
+
+
+def current_ledger_audit_sql(latest_version_sql: str) -> str:
+    """Reference SQL for the audit of the latest version of every record."""
+    return audit_sql_over(f"({latest_version_sql})")

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as audit_ops
-from ledgerlens.operators import reconcile, summaries, views
+from ledgerlens.operators import audit_sql, reconcile, summaries, views
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
 from ledgerlens.sources.sinks import replace_dataset as _replace
 from ledgerlens.sources.sinks import replace_datasets as _replace_all
 from ledgerlens.sources.feed import (
+    ACCEPTED_LINES_SQL,
     TYPED_FEED_COLUMNS,
     accepted_lines,
     current_lines,
@@ -177,3 +178,59 @@ def ledger_table_roundtrip(
 ) -> DataFrame:
     """Save the ledger as a named typed table (dropping any earlier one) and scan it back."""
     return read_ledger_table(ledger.sparkSession, save_ledger_table(ledger, table, database, database_location))
+
+
+# Reference SQL for the jobs' returned tables, over ledger, feed_lines and feed_files tables.
+AUDIT_REPORT_JOB_SQL = audit_sql.AUDIT_SQL
+
+FEED_AUDIT_REPORT_JOB_SQL = audit_sql.audit_sql_over(
+    f"({ACCEPTED_LINES_SQL})",
+    "load_id, line_no, record_id, month, region, product, channel, units_sold, unit_price, revenue, cost, profit, "
+    "anomaly_type",
+)
+
+
+def _counts_sql(name_column: str, queries: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_column}, (SELECT count(*) FROM ({sql}))::BIGINT AS rows" for name, sql in queries.items()
+    )
+
+
+RECONCILIATION_JOB_SQL = _counts_sql(
+    "query_name",
+    {
+        "region_reconciliation": reconcile.REGION_RECONCILIATION_SQL,
+        "negative_revenue_records": reconcile.NEGATIVE_REVENUE_RECORDS_SQL,
+        "cost_overruns": reconcile.COST_OVERRUNS_SQL,
+        "zscore_outliers": reconcile.ZSCORE_OUTLIERS_SQL,
+        "zero_unit_sales": reconcile.ZERO_UNIT_SALES_SQL,
+        "monthly_reconciliation": reconcile.MONTHLY_RECONCILIATION_SQL,
+        "product_issue_counts": reconcile.PRODUCT_ISSUE_COUNTS_SQL,
+    },
+)
+
+REPORT_BUNDLE_WRITE_SQL = _counts_sql(
+    "table_name",
+    {
+        "anomaly_log": audit_sql.ANOMALY_LOG_SQL,
+        "clean_records": audit_sql.CLEAN_RECORDS_SQL,
+        "kpi_cards": audit_sql.KPI_CARDS_SQL,
+        "issue_breakdown": audit_sql.ISSUE_BREAKDOWN_SQL,
+        "region_performance": audit_sql.REGION_PERFORMANCE_SQL,
+        "monthly_trend": audit_sql.MONTHLY_TREND_SQL,
+        "product_summary": audit_sql.PRODUCT_SUMMARY_SQL,
+    },
+)
+
+LEDGER_TABLE_ROUNDTRIP_SQL = """
+SELECT record_id, month, region, product, channel, units_sold, unit_price, revenue, cost, profit,
+  anomaly_type, posted_at, loaded_at
+FROM ledger
+"""
+
+LEDGER_CSV_ROUNDTRIP_SQL = """
+SELECT nullif(record_id, '') AS record_id, nullif(month, '') AS month, nullif(region, '') AS region,
+  nullif(product, '') AS product, nullif(channel, '') AS channel, units_sold, unit_price, revenue, cost, profit,
+  nullif(anomaly_type, '') AS anomaly_type, posted_at, loaded_at
+FROM ledger
+"""
