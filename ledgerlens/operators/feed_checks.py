@@ -160,3 +160,24 @@ SELECT f.load_id, f.file_name,
 FROM feed_files f
 LEFT JOIN line_stats s USING (load_id) LEFT JOIN repeated r USING (load_id) LEFT JOIN early e USING (load_id)
 """
+
+_CANONICAL_KEYS_SQL = "[" + ", ".join(f"'{name.lower()}'" for name in CSV_REQUIRED_HEADER + [CSV_LABEL_HEADER]) + "]"
+_REQUIRED_SQL = "[" + ", ".join(f"'{name}'" for name in CSV_REQUIRED_HEADER) + "]"
+
+FEED_HEADER_CHECK_SQL = f"""
+SELECT load_id, file_name,
+  list_filter({_REQUIRED_SQL}, lambda r: NOT list_contains(keys, lower(r))) AS missing,
+  list_filter(names, lambda n: NOT list_contains({_CANONICAL_KEYS_SQL}, lower(trim(n)))) AS unknown,
+  list_contains(keys, 'anomaly_type') AS has_label,
+  positions = list_sort(positions) AS in_order
+FROM (
+  SELECT load_id, file_name, names, keys,
+    list_transform(list_filter(keys, lambda k: list_contains({_CANONICAL_KEYS_SQL}, k)),
+                   lambda k: list_position({_CANONICAL_KEYS_SQL}, k)) AS positions
+  FROM (
+    SELECT load_id, file_name, string_split(header, ',') AS names,
+      list_transform(string_split(header, ','), lambda n: lower(trim(n))) AS keys
+    FROM feed_files
+  )
+)
+"""

@@ -85,6 +85,7 @@ CASES = [
     ("feed_file_reconciliation", q.feed_file_reconciliation, feed_checks.FEED_FILE_RECONCILIATION_SQL, None),
     ("resent_files", q.resent_files, feed_checks.RESENT_FILES_SQL, None),
     ("feed_quality_scorecard", q.feed_quality_scorecard, feed_checks.FEED_QUALITY_SCORECARD_SQL, None),
+    ("feed_header_check", q.feed_header_check, feed_checks.FEED_HEADER_CHECK_SQL, None),
 ]
 
 
