@@ -286,3 +286,12 @@ ORDER BY anomaly_score DESC, record_id NULLS LAST"""
 def current_ledger_audit_sql(latest_version_sql: str) -> str:
     """Reference SQL for the audit of the latest version of every record."""
     return audit_sql_over(f"({latest_version_sql})")
+
+MONTHLY_RULE_HITS_SQL = _over_audit(
+    """SELECT month, count(*)::BIGINT AS records, count_if(is_anomaly)::BIGINT AS anomalies,
+  count_if(negative_revenue)::BIGINT AS negative_revenue, count_if(revenue_spike)::BIGINT AS revenue_spike,
+  count_if(cost_exceeds_revenue)::BIGINT AS cost_exceeds_revenue, count_if(severe_loss)::BIGINT AS severe_loss,
+  count_if(units_zero_revenue_exists)::BIGINT AS units_zero_revenue_exists,
+  count_if(zero_revenue)::BIGINT AS zero_revenue, count_if(missing_region)::BIGINT AS missing_region
+FROM audit GROUP BY month ORDER BY month NULLS FIRST"""
+)

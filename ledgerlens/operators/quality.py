@@ -72,6 +72,29 @@ def late_postings(ledger: DataFrame, max_days: int = 30) -> DataFrame:
     )
 
 
+def late_posting_summary(ledger: DataFrame, max_days: int = 30) -> DataFrame:
+    """Per month label (NULL its own group): rows with a posting time, late rows, late share and delays.
+
+    A row is late when it reached the ledger more than ``max_days`` whole days
+    after it was posted, as in :func:`late_postings`.
+    """
+    days_late = F.timestamp_diff("DAY", F.col("posted_at"), F.col("loaded_at"))
+    late = days_late > max_days
+    return (
+        ledger.where(F.col("posted_at").isNotNull())
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(late).alias("late_rows"),
+            F.avg(F.when(late, days_late)).alias("avg_days_late"),
+            F.max(F.when(late, days_late)).cast("int").alias("max_days_late"),
+        )
+        .withColumn("late_share", (F.col("late_rows") / F.col("rows")).cast("double"))
+        .select("month", "rows", "late_rows", "late_share", "avg_days_late", "max_days_late")
+        .orderBy(F.col("month").asc_nulls_first())
+    )
+
+
 def malformed_months(ledger: DataFrame) -> DataFrame:
     """(month, rows) for every non-NULL month text that is not a valid YYYY-MM label."""
     return (
@@ -206,3 +229,15 @@ SELECT dimension, canonical, variant, rows FROM c
 WHERE canonical <> ''
   AND (dimension, canonical) IN (SELECT dimension, canonical FROM c GROUP BY ALL HAVING count(*) > 1)
 """
+
+LATE_POSTING_SUMMARY_SQL = """
+WITH d AS (
+  SELECT month, (epoch_us(loaded_at) - epoch_us(posted_at)) // 86400000000 AS days
+  FROM ledger WHERE posted_at IS NOT NULL
+)
+SELECT month, count(*)::BIGINT AS rows, (count(*) FILTER (WHERE days > 30))::BIGINT AS late_rows,
+  (count(*) FILTER (WHERE days > 30))::DOUBLE / count(*) AS late_share,
+  avg(days) FILTER (WHERE days > 30) AS avg_days_late,
+  (max(days) FILTER (WHERE days > 30))::INT AS max_days_late
+FROM d GROUP BY month ORDER BY month NULLS FIRST
+"""

@@ -208,3 +208,20 @@ def region_product_line_anomalies(
     return grouped.withColumn("anomaly_rate", (F.col("anomalies") / F.col("records")).cast("double")).orderBy(
         "region", F.col("product_line").asc_nulls_last()
     )
+
+
+def monthly_rule_hits(audited: DataFrame) -> DataFrame:
+    """Per month label (NULL its own group): rows, flagged rows and the hits of each rule.
+
+    One aggregate per month; shows which rule drives a change in the anomaly
+    count from one month to the next.
+    """
+    return (
+        audited.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("is_anomaly")).alias("anomalies"),
+            *[F.count_if(F.col(name)).alias(name) for name in RULE_NAMES],
+        )
+        .orderBy(F.col("month").asc_nulls_first())
+    )

@@ -135,6 +135,10 @@ def region_product_line_anomalies(spark: SparkSession, data_dir: str) -> DataFra
     return summaries.region_product_line_anomalies(_audited(spark, data_dir), read_product_catalog(spark, data_dir))
 
 
+def monthly_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_rule_hits(_audited(spark, data_dir))
+
+
 def top_flagged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_flagged_products(_audited(spark, data_dir))
 
@@ -246,6 +250,10 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_postings(read_ledger(spark, data_dir))
 
 
+def late_posting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_posting_summary(read_ledger(spark, data_dir))
+
+
 def malformed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.malformed_months(read_ledger(spark, data_dir))
 

@@ -33,6 +33,8 @@ CASES = [
     ("monthly_trend", q.monthly_trend, audit_sql.MONTHLY_TREND_SQL, ["month"]),
     ("anomaly_log_view", q.anomaly_log_view, audit_sql.ANOMALY_LOG_VIEW_SQL, ["anomaly_score", "record_id"]),
     ("channel_summary", q.channel_summary, audit_sql.CHANNEL_SUMMARY_SQL, ["channel"]),
+    ("monthly_rule_hits", q.monthly_rule_hits, audit_sql.MONTHLY_RULE_HITS_SQL, ["month"]),
+    ("late_posting_summary", q.late_posting_summary, quality.LATE_POSTING_SUMMARY_SQL, ["month"]),
     (
         "region_product_line_anomalies",
         q.region_product_line_anomalies,
