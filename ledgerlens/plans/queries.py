@@ -1,8 +1,11 @@
 """Named queries over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one Parquet dataset per table (see
-:mod:`ledgerlens.sources.tables`).  Each function reads what it needs and
-applies one operator; nothing is collected to the driver.
+:mod:`ledgerlens.sources.tables`).  Each query reads what it needs and
+applies its operator lazily; nothing is collected to the driver.  The job
+functions at the end run the end-to-end jobs of :mod:`ledgerlens.plans.jobs`,
+writing their outputs to a fresh folder below the session's shared folder
+(``spark.checkpoint.dir``), and return what they wrote.
 """
 
 from __future__ import annotations
