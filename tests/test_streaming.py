@@ -56,11 +56,19 @@ def test_stream_results_after_a_restart(spark):
 
     _land(spark, landing, 1, 0)
     stream.run_available(spark)
+    for name in feed_stream.TABLES:
+        stream.compact(spark, name)
     _land(spark, landing, 2, 1)
     _land(spark, landing, 3, 2)
     stream.run_available(spark)
     stream.run_available(spark)
 
+    before = sorted(map(str, feed_stream.audit_result(spark, stream).collect()))
+    assert len(before) == 3
+    for name in feed_stream.TABLES:
+        stream.compact(spark, name)
+    assert sorted(map(str, feed_stream.audit_result(spark, stream).collect())) == before
+
     rules = feed_stream.row_rules_result(spark, stream)
     assert rules.count() == 7
     assert rules.groupBy("load_id", "line_no").count().where("count > 1").isEmpty()
