@@ -89,6 +89,9 @@ def test_stream_results_after_a_restart(spark):
     assert (kpis[2].lines, kpis[2].accepted) == (3, 1)
     assert kpis[1].flagged == 1 and kpis[1].critical == 1
 
+    cards = {r.load_id: tuple(r)[2:] for r in feed_stream.quality_scorecard_result(spark, stream).collect()}
+    assert cards == {1: (2, 0, 0, 0, 0), 2: (3, 1, 2, 0, 1), 3: (2, 0, 0, 0, 0), 4: (0, 0, 0, 0, 0)}
+
     months = {r.month: r for r in feed_stream.monthly_reconciliation_result(spark, stream).collect()}
     assert months["2023-01"].total_revenue == Decimal("115.00") and months["2023-01"].transactions == 2
     assert months["2022-12"].transactions == 1
