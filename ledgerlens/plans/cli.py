@@ -7,7 +7,8 @@
 
 Every job reads its inputs, writes its outputs below ``--output`` (replacing
 earlier ones) and prints a one-line summary.  The session comes from the
-submitting environment; jobs that checkpoint need ``spark.checkpoint.dir``.
+submitting environment, with the web UI off; jobs that checkpoint need
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -61,7 +62,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(argv: list[str], spark: SparkSession) -> str:
     """Run one job from command-line arguments; returns its summary line."""
-    args = _parser().parse_args(argv)
+    return _run(_parser().parse_args(argv), spark)
+
+
+def _run(args: argparse.Namespace, spark: SparkSession) -> str:
     if args.command == "audit-report":
         audited = jobs.audit_report_job(spark, args.ledger, args.output)
         return f"audited {audited.count()} rows into {args.output}"
@@ -86,8 +90,10 @@ def run(argv: list[str], spark: SparkSession) -> str:
 
 
 def main() -> None:
-    spark = SparkSession.builder.appName("ledgerlens").getOrCreate()
-    print(run(sys.argv[1:], spark))
+    args = _parser().parse_args(sys.argv[1:])
+    # Batch jobs need no web UI; stage and task times are in Spark's event log.
+    spark = SparkSession.builder.appName("ledgerlens").config("spark.ui.enabled", "false").getOrCreate()
+    print(_run(args, spark))
 
 
 if __name__ == "__main__":
