@@ -139,3 +139,21 @@ def test_command_line_runs_the_jobs(spark, data_root):
     summary = run(["report-bundle", "--ledger", table_path(data_dir, "ledger"), "--output", out + "/csv", "--format", "csv"], spark)
     assert summary.startswith("wrote 7 report tables")
     assert spark.read.option("header", "true").csv(out + "/csv/kpi_cards").count() == 5
+
+
+def test_command_line_reconciliation_upsert_and_feed_audit(spark, data_root):
+    from ledgerlens.plans.cli import run
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    summary = run(
+        ["reconciliation", "--ledger", table_path(data_dir, "ledger"), "--output", out + "/recon",
+         "--database", "ledger_cli_test", "--database-location", out + "/warehouse"],
+        spark,
+    )
+    assert f"negative_revenue_records={q.negative_revenue_records(spark, data_dir).count()}" in summary
+    feed_args = ["--feed-lines", table_path(data_dir, "feed_lines"), "--feed-files", table_path(data_dir, "feed_files")]
+    summary = run(["ledger-upsert", "--ledger", table_path(data_dir, "ledger"), *feed_args, "--output", out + "/merged"], spark)
+    assert summary.startswith(f"merged ledger holds {q.merged_ledger(spark, data_dir).count()} records")
+    summary = run(["feed-audit-report", *feed_args, "--output", out + "/feed_audit"], spark)
+    assert summary.startswith(f"audited {q.feed_ingest_job(spark, data_dir).count()} accepted lines")
