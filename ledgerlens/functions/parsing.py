@@ -17,8 +17,8 @@ from pyspark.sql.types import DataType
 from ledgerlens.functions.text import strip_space
 from ledgerlens.schema import MONEY, PRICE, TEXT_LIMITS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The decimal column type of each money field of the feed.
 MONEY_TYPES: dict[str, DataType] = {
@@ -44,8 +44,7 @@ def typed_units(raw: Column) -> Column:
 def typed_money(raw: Column, data_type: DataType = MONEY) -> Column:
     """A decimal of ``data_type`` rounded half up to 2 places; NULL if unusable or too large."""
     text = strip_space(raw)
-    exact = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(DECIMAL_TEXT), F.round(exact, 2).try_cast(data_type))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(data_type))
 
 
 def typed_number(field: str, raw: Column) -> Column:

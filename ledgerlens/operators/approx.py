@@ -6,15 +6,11 @@ group -- however hot -- is ever gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens.schema import MONEY
-from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from ledgerlens.session import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, stored
 
 
 def approx_revenue_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -55,6 +51,7 @@ def approx_distinct_records(
         F.count(F.lit(1)).alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("record_id"), lg_config_k)).alias("_estimate"),
     )
+    sketched = stored(sketched)  # a row for each month, used twice
     small_months = bounded_broadcast(
         sketched.where(F.col("_estimate") < exact_below).select(F.col("month").alias("_month")), max_broadcast_rows
     )
@@ -66,48 +63,17 @@ def approx_distinct_records(
     )
 
 
-def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of the ``product`` column of one partition.
-
-    Counters are kept for at most ``2 * capacity`` products; whenever there
-    are more, every counter is lowered by the (capacity+1)-th largest and
-    the ones at zero are dropped.  Each estimate undercounts by at most
-    rows / (capacity + 1).
-    """
-
-    def shrink(counts: pd.Series) -> pd.Series:
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[capacity]
-        counts = counts.iloc[:capacity] - cut
-        return counts[counts > 0]
-
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        seen = batch["product"].dropna().value_counts()
-        counts = counts.add(seen, fill_value=0).astype("int64")
-        if len(counts) > 2 * capacity:
-            counts = shrink(counts)
-    if len(counts) > capacity:
-        counts = shrink(counts)
-    yield pd.DataFrame({"product": counts.index.astype(object), "n": counts.values.astype("int64")})
-
-
 def approx_heavy_products(ledger: DataFrame, share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
     """Products holding at least ``share`` of all ledger rows, with approximate row counts.
 
-    Every task summarises its rows with a Misra-Gries sketch of
-    ``ceil(1 / tolerance) + 1`` counters, and the summaries are summed per
-    product, so the shuffle carries at most that many rows per task however
-    many distinct products there are.  An estimate lies below the true count
-    by less than ``tolerance`` x N; keeping the products whose estimate
-    reaches ``share`` x N less that bound holds every heavy product and none
-    lighter than ``(share - tolerance)`` x N.  N is the row count, which a
-    plain Parquet scan answers from file footers.
+    One aggregate counts the rows and keeps a mergeable sketch of the most frequent
+    products, NULL left out.  With ``4 / tolerance`` tracked products a count is exact or too
+    high by less than ``tolerance`` x N, so the result holds every heavy product and none
+    lighter than ``(share - tolerance)`` x N.
     """
-    capacity = int(1 / tolerance) + 1
-    total = ledger.count()
-    schema = StructType([StructField("product", StringType()), StructField("n", LongType())])
-    summaries = ledger.select("product").mapInPandas(lambda it: _frequent_items(it, capacity), schema)
-    merged = summaries.groupBy("product").agg(F.sum("n").cast("bigint").alias("est_rows"))
-    bound = total * share - total / (capacity + 1)
-    return merged.where(F.col("est_rows") >= F.lit(bound))
+    tracked = int(4 / tolerance)
+    most = int(1 / (share - tolerance)) + 1
+    heavy = F.expr(f"approx_top_k(product, {most}, {tracked}) FILTER (WHERE product IS NOT NULL)")
+    found = ledger.agg(F.count(F.lit(1)).alias("_rows"), heavy.alias("_top"))
+    items = found.select("_rows", F.inline("_top").alias("product", "est_rows"))
+    return items.where(F.col("est_rows") >= F.col("_rows") * share).select("product", "est_rows")

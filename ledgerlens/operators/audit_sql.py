@@ -16,7 +16,8 @@ def audit_sql_over(source: str, passthrough: str = _LEDGER_PASSTHROUGH) -> str:
     """Reference SQL for the audit of the rows of ``source`` (a table name or a parenthesised query)."""
     return f"""
 WITH baseline AS (
-  SELECT product, avg(revenue::DOUBLE) AS rev_mean, stddev_samp(revenue::DOUBLE) AS rev_std
+  SELECT product, CASE WHEN min(revenue) = max(revenue) THEN min(revenue)::DOUBLE ELSE avg(revenue::DOUBLE) END AS rev_mean,
+    CASE WHEN min(revenue) = max(revenue) THEN 0 * stddev_samp(revenue::DOUBLE) ELSE stddev_samp(revenue::DOUBLE) END AS rev_std
   FROM {source} AS src WHERE product IS NOT NULL GROUP BY product
 ), flagged AS (
   SELECT l.*,
@@ -185,12 +186,14 @@ FROM ledger
 """
 
 PRODUCT_BASELINE_SAMPLE_SQL = """
-SELECT product, avg(revenue::DOUBLE) AS rev_mean, stddev_samp(revenue::DOUBLE) AS rev_std
+SELECT product, CASE WHEN min(revenue) = max(revenue) THEN min(revenue)::DOUBLE ELSE avg(revenue::DOUBLE) END AS rev_mean,
+    CASE WHEN min(revenue) = max(revenue) THEN 0 * stddev_samp(revenue::DOUBLE) ELSE stddev_samp(revenue::DOUBLE) END AS rev_std
 FROM ledger WHERE product IS NOT NULL GROUP BY product
 """
 
 PRODUCT_BASELINE_POPULATION_SQL = """
-SELECT product, avg(revenue::DOUBLE) AS avg_rev, stddev_pop(revenue::DOUBLE) AS std_rev
+SELECT product, CASE WHEN min(revenue) = max(revenue) THEN min(revenue)::DOUBLE ELSE avg(revenue::DOUBLE) END AS avg_rev,
+    CASE WHEN min(revenue) = max(revenue) THEN 0 * stddev_pop(revenue::DOUBLE) ELSE stddev_pop(revenue::DOUBLE) END AS std_rev
 FROM ledger GROUP BY product
 """
 

@@ -57,9 +57,17 @@ def with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def train_fault_classifier(ledger: DataFrame, max_depth: int = 10, seed: int = 7) -> PipelineModel:
-    """Fit a decision tree on the ledger rows that carry a label ('' meaning no fault)."""
-    labelled = with_features(ledger.where(F.col("anomaly_type").isNotNull()))
+def train_fault_classifier(
+    ledger: DataFrame, max_depth: int = 10, seed: int = 7, max_labelled: int = 200_000
+) -> PipelineModel:
+    """Fit a decision tree on the ledger rows that carry a label ('' meaning no fault).
+
+    Of more than ``max_labelled`` labelled rows about as many are used, chosen by a hash of the row.
+    """
+    labelled = ledger.where(F.col("anomaly_type").isNotNull())
+    share = min(1.0, max_labelled / max(1, labelled.count()))
+    drawn = F.pmod(F.xxhash64("record_id", "posted_at", "loaded_at", "revenue", F.lit(seed)), F.lit(1_000_000))
+    labelled = with_features(labelled.where(drawn < int(1_000_000 * share)) if share < 1 else labelled)
     indexer = StringIndexer(inputCol="anomaly_type", outputCol="_label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="keep")
     tree = DecisionTreeClassifier(

@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import canonical_spelling, is_month_label, strip_space
@@ -62,9 +62,14 @@ def restatement_changes(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _whole_days_late() -> Column:
+    """Days in loaded_at - posted_at, independent of the session's time zone."""
+    return F.extract(F.lit("DAY"), F.col("loaded_at") - F.col("posted_at"))
+
+
 def late_postings(ledger: DataFrame, max_days: int = 30) -> DataFrame:
     """Rows loaded more than ``max_days`` whole days after they were posted."""
-    days_late = F.timestamp_diff("DAY", F.col("posted_at"), F.col("loaded_at")).cast("int")
+    days_late = _whole_days_late().cast("int")
     return (
         ledger.where(F.col("posted_at").isNotNull())
         .select("record_id", "month", "posted_at", "loaded_at", days_late.alias("days_late"))
@@ -78,7 +83,7 @@ def late_posting_summary(ledger: DataFrame, max_days: int = 30) -> DataFrame:
     A row is late when it reached the ledger more than ``max_days`` whole days
     after it was posted, as in :func:`late_postings`.
     """
-    days_late = F.timestamp_diff("DAY", F.col("posted_at"), F.col("loaded_at"))
+    days_late = _whole_days_late()
     late = days_late > max_days
     return (
         ledger.where(F.col("posted_at").isNotNull())

@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("audit-report", help="audit a ledger and write the audit and every report table")
     report.add_argument("--ledger", required=True)
     report.add_argument("--output", required=True)
+    report.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
 
     bundle = commands.add_parser("report-bundle", help="write the report tables of a ledger's audit")
     bundle.add_argument("--ledger", required=True)
@@ -67,7 +68,7 @@ def run(argv: list[str], spark: SparkSession) -> str:
 
 def _run(args: argparse.Namespace, spark: SparkSession) -> str:
     if args.command == "audit-report":
-        audited = jobs.audit_report_job(spark, args.ledger, args.output)
+        audited = jobs.audit_report_job(spark, args.ledger, args.output, args.input_format)
         return f"audited {audited.count()} rows into {args.output}"
     if args.command == "report-bundle":
         audited_path = os.path.join(args.output, "_audit")

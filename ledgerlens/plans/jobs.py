@@ -81,9 +81,17 @@ def report_bundle_write(ledger: DataFrame, output_dir: str) -> DataFrame:
     return _row_counts(spark, paths, "table_name")
 
 
-def audit_report_job(spark: SparkSession, ledger_path: str, output_dir: str) -> DataFrame:
-    """Read the ledger, audit every row once, write the audit and every report; returns the audit."""
-    ledger = spark.read.parquet(ledger_path)
+def audit_report_job(
+    spark: SparkSession, ledger_path: str, output_dir: str, data_format: str = "parquet"
+) -> DataFrame:
+    """Read the ledger, audit every row once, write the audit and every report; returns the audit.
+
+    With ``data_format`` ``csv`` the ledger is one or more headed CSV files, whose text may hold line breaks.
+    """
+    if data_format == "csv":
+        ledger = read_ledger_csv(spark, ledger_path, multi_line=True)
+    else:
+        ledger = spark.read.parquet(ledger_path)
     audit_path = os.path.join(output_dir, "audit")
     _replace(audit_ops.audit(ledger), audit_path)
     audited = spark.read.parquet(audit_path)
@@ -170,7 +178,7 @@ def ledger_upsert_job(
 def ledger_csv_roundtrip(ledger: DataFrame, path: str) -> DataFrame:
     """Write the ledger as a headed CSV folder at ``path`` and read it back by column name."""
     write_ledger_csv(ledger, path)
-    return read_ledger_csv(ledger.sparkSession, path)
+    return read_ledger_csv(ledger.sparkSession, path, multi_line=True)
 
 
 def ledger_table_roundtrip(

@@ -28,7 +28,7 @@ from ledgerlens.operators import (
 )
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.plans import jobs
-from ledgerlens.session import scratch_dir, stored
+from ledgerlens.session import scratch_dir
 from ledgerlens.sources import feed
 from ledgerlens.sources.tables import (
     read_feed_files,
@@ -241,8 +241,10 @@ def ledger_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each record, stored once, then audited (baseline over those rows)."""
-    return audit_ops.audit(stored(quality.ledger_latest_version(read_ledger(spark, data_dir))))
+    """The latest version of each record, stored once as Parquet, then audited (baseline over those rows)."""
+    path = scratch_dir(spark, "current_ledger")
+    quality.ledger_latest_version(read_ledger(spark, data_dir)).write.parquet(path)
+    return audit_ops.audit(spark.read.parquet(path))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:

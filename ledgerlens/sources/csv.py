@@ -10,7 +10,7 @@ from ledgerlens.schema import LEDGER_SCHEMA
 # ISO 8601 with microseconds, which a cast back to timestamp_ntz reads without a pattern.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -28,7 +28,7 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     them by default when writing CSV); decimals keep two places and
     timestamps keep microseconds.
     """
-    ledger.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    ledger.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_ledger_csv(
@@ -43,7 +43,7 @@ def read_ledger_csv(
     quoted line breaks inside fields, at the price of reading each file in a
     single task; leave it off so large files split across tasks.
     """
-    raw = spark.read.options(**_CSV_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=str(multi_line).lower()).csv(path)
     by_lower = {name.strip().lower(): name for name in raw.columns}
     columns = []
     for field in LEDGER_SCHEMA.fields:

@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.sources.csv import CSV_OPTIONS
+
 
 def replace_dataset(df: DataFrame, path: str, data_format: str = "parquet") -> None:
     """Write ``df`` at ``path``, replacing what an earlier run wrote there (headed CSV when ``csv``)."""
     writer = df.write.mode("overwrite").format(data_format)
     if data_format == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
 
 
