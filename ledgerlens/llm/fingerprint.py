@@ -101,11 +101,12 @@ def fingerprint_neighbours(docs: DataFrame, partitions: int | None = None) -> Da
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     key = F.coalesce("doc_id", F.lit(-(2**63)))
-    # Bounds of the ranges: one number for each partition.
-    shares = [k / partitions for k in range(1, partitions)] or [0.5]
+    # Bounds of the ranges: a few numbers for each partition.
+    ranges = 8 * partitions  # several for each task, which evens out their sizes
+    shares = [k / ranges for k in range(1, ranges)]
     found = rows.select(key.cast("double").alias("k")).agg(F.percentile_approx("k", shares, 10_000)).first()[0]
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(found or [])), math.inf], inputCol="key", outputCol="range")
-    placed = ranges.transform(rows.withColumn("key", key.cast("double"))).withColumn("guest", F.lit(False))
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(found or [0.0])), math.inf], inputCol="key", outputCol="range")
+    placed = bucketizer.transform(rows.withColumn("key", key.cast("double"))).withColumn("guest", F.lit(False))
     heads = sorted(placed.groupBy("range").agg(F.max(key).alias("k")).collect())
     before = [(head["k"], heads[i + 1 if i + 1 < len(heads) else 0]["range"]) for i, head in enumerate(heads)]
     before = spark.createDataFrame(before, "k long, before double")
