@@ -125,7 +125,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     A revisit record has the size and digest of the full payload, and a null ``payload``.
     """
     stretch = F.floor(F.col("offset") / F.lit(8 * MOST_READ))
-    places = selected.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # An explicit number, since these few bytes stand for much reading and must not be joined into one task.
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = selected.select("file", "offset", "length").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
