@@ -38,13 +38,13 @@ def ledger_deduplicated(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_latest_version(ledger: DataFrame) -> DataFrame:
-    """One row per non-NULL record_id: the row with the greatest loaded_at."""
-    latest = (
-        ledger.where(F.col("record_id").isNotNull())
-        .groupBy("record_id")
-        .agg(F.max_by(F.struct(*LEDGER_COLUMNS), F.col("loaded_at")).alias("_row"))
-    )
-    return latest.select(*[F.col("_row")[c].alias(c) for c in LEDGER_COLUMNS])
+    """One row per non-NULL record_id: the row with the greatest loaded_at.
+
+    Of differing rows that tie, the greater one stays, compared column by column with NULL lowest.
+    """
+    version = F.struct(F.col("loaded_at").alias("at"), F.struct(*LEDGER_COLUMNS).alias("row"))
+    latest = ledger.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(F.max(version).alias("_latest"))
+    return latest.select(*[F.col("_latest.row")[c].alias(c) for c in LEDGER_COLUMNS])
 
 
 def restatement_changes(ledger: DataFrame) -> DataFrame:
@@ -138,8 +138,8 @@ def orphan_products(
     )
 
 
-def dimension_spelling_variants(ledger: DataFrame, dimensions: tuple[str, ...] = ("region", "product", "channel")) -> DataFrame:
-    """Values of a dimension that differ as text but share a canonical form (NFC, trimmed, lower case).
+def canonical_values(ledger: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """(dimension, variant, rows, canonical) of every exact value whose canonical form is not empty.
 
     Only the distinct values with their row counts are canonicalised, so the
     Python step sees one row per spelling, not one per ledger row.
@@ -153,7 +153,12 @@ def dimension_spelling_variants(ledger: DataFrame, dimensions: tuple[str, ...] =
             .select(F.lit(dimension).alias("dimension"), "variant", "rows")
         )
         per_value = counts if per_value is None else per_value.unionByName(counts)
-    canonical = per_value.withColumn("canonical", canonical_spelling(F.col("variant"))).where(F.col("canonical") != "")
+    return per_value.withColumn("canonical", canonical_spelling(F.col("variant"))).where(F.col("canonical") != "")
+
+
+def dimension_spelling_variants(ledger: DataFrame, dimensions: tuple[str, ...] = ("region", "product", "channel")) -> DataFrame:
+    """Values of a dimension that differ as text but share a canonical form (NFC, trimmed, lower case)."""
+    canonical = canonical_values(ledger, dimensions)
     shared = (
         canonical.groupBy("dimension", "canonical")
         .agg(F.count(F.lit(1)).alias("_spellings"))

@@ -58,6 +58,20 @@ def _parser() -> argparse.ArgumentParser:
     upsert.add_argument("--feed-lines", required=True)
     upsert.add_argument("--feed-files", required=True)
     upsert.add_argument("--output", required=True)
+
+    files = commands.add_parser("csv-files-audit", help="audit ledgers kept as whole CSV texts; write reports and quarantine")
+    files.add_argument("--ledger-files", required=True)
+    files.add_argument("--output", required=True)
+
+    refresh = commands.add_parser("ledger-refresh", help="merge new deliveries and report which records' findings changed")
+    refresh.add_argument("--ledger", required=True)
+    refresh.add_argument("--feed-lines", required=True)
+    refresh.add_argument("--feed-files", required=True)
+    refresh.add_argument("--output", required=True)
+
+    repair = commands.add_parser("ledger-repair", help="write the ledger with one spelling per dimension value")
+    repair.add_argument("--ledger", required=True)
+    repair.add_argument("--output", required=True)
     return parser
 
 
@@ -86,6 +100,15 @@ def _run(args: argparse.Namespace, spark: SparkSession) -> str:
     if args.command == "feed-audit-report":
         audited = jobs.feed_audit_report_job(spark, args.feed_lines, args.feed_files, args.output)
         return f"audited {audited.count()} accepted lines into {args.output}"
+    if args.command == "csv-files-audit":
+        audited = jobs.csv_ledger_audit_job(spark, args.ledger_files, args.output)
+        return f"audited {audited.count()} records into {args.output}"
+    if args.command == "ledger-refresh":
+        changed = jobs.ledger_refresh_audit_job(spark, args.ledger, args.feed_lines, args.feed_files, args.output)
+        return f"findings of {changed.count()} records changed; written into {args.output}"
+    if args.command == "ledger-repair":
+        repaired = jobs.ledger_repair_job(spark, args.ledger, args.output)
+        return f"wrote {repaired.count()} rows to {args.output}"
     merged = jobs.ledger_upsert_job(spark, args.ledger, args.feed_lines, args.feed_files, args.output)
     return f"merged ledger holds {merged.count()} records at {args.output}"
 

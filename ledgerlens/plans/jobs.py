@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as audit_ops
 from ledgerlens.operators import audit_sql, reconcile, summaries, views
+from ledgerlens.operators.findings import changed_findings
+from ledgerlens.operators.quality import ledger_latest_version
+from ledgerlens.operators.repair import repair_ledger
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
+from ledgerlens.sources.ledger_files import ledger_file_records, with_record_rejection
 from ledgerlens.sources.sinks import replace_dataset as _replace
 from ledgerlens.sources.sinks import replace_datasets as _replace_all
 from ledgerlens.sources.feed import (
@@ -175,6 +179,54 @@ def ledger_upsert_job(
     return spark.read.parquet(output_path)
 
 
+def csv_ledger_audit_job(spark: SparkSession, ledger_files_path: str, output_dir: str) -> DataFrame:
+    """Audit ledgers kept as whole CSV texts and write every report; returns the audited records.
+
+    Records that don't fit their file's header or the typed ledger, or lack an id, go to
+    ``quarantine`` with their reasons.  Spike baselines cover the remaining records of all files.
+    """
+    checked_path = os.path.join(output_dir, "_checked")
+    records = with_record_rejection(ledger_file_records(spark.read.parquet(ledger_files_path)))
+    typed = records.select(
+        "file_id", "record_no", *typed_fields(), F.col("record_id").alias("_raw_record_id"), F.col("_reasons").alias("reasons")
+    )
+    _replace(typed, checked_path)
+    checked = spark.read.parquet(checked_path)
+    rejected = checked.where(F.size("reasons") > 0)
+    _replace(
+        rejected.select("file_id", "record_no", F.col("_raw_record_id").alias("record_id"), "reasons"),
+        os.path.join(output_dir, "quarantine"),
+    )
+    accepted = checked.where(F.size("reasons") == 0).drop("_raw_record_id", "reasons")
+    audit_path = os.path.join(output_dir, "audit")
+    _replace(audit_ops.audit(accepted), audit_path)
+    audited = spark.read.parquet(audit_path)
+    write_reports(audited, os.path.join(output_dir, "reports"))
+    return audited
+
+
+def ledger_refresh_audit_job(
+    spark: SparkSession, ledger_path: str, feed_lines_path: str, feed_files_path: str, output_dir: str
+) -> DataFrame:
+    """Merge new deliveries into the ledger, audit it before and after, and write what changed.
+
+    Writes the merged ledger to ``ledger`` and the records whose flags differ to ``changed_findings``,
+    which is returned.  Records that no delivery touches can change too, since baselines move.
+    """
+    before_path = os.path.join(output_dir, "_before")
+    _replace(ledger_latest_version(spark.read.parquet(ledger_path)), before_path)
+    merged = ledger_upsert_job(spark, ledger_path, feed_lines_path, feed_files_path, os.path.join(output_dir, "ledger"))
+    changed_path = os.path.join(output_dir, "changed_findings")
+    _replace(changed_findings(audit_ops.audit(spark.read.parquet(before_path)), audit_ops.audit(merged)), changed_path)
+    return spark.read.parquet(changed_path)
+
+
+def ledger_repair_job(spark: SparkSession, ledger_path: str, output_path: str) -> DataFrame:
+    """Write the ledger with repaired dimension texts as a table of its own, and return it."""
+    _replace(repair_ledger(spark.read.parquet(ledger_path)), output_path)
+    return spark.read.parquet(output_path)
+
+
 def ledger_csv_roundtrip(ledger: DataFrame, path: str) -> DataFrame:
     """Write the ledger as a headed CSV folder at ``path`` and read it back by column name."""
     write_ledger_csv(ledger, path)

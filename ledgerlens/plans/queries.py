@@ -18,7 +18,10 @@ from ledgerlens.operators import (
     baseline,
     classifier,
     derive,
+    discrepancies,
     feed_checks,
+    findings,
+    history,
     injection,
     iterative,
     quality,
@@ -251,6 +254,14 @@ def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restatement_changes(read_ledger(spark, data_dir))
 
 
+def monthly_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_revenue_history(read_ledger(spark, data_dir))
+
+
+def revenue_discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discrepancies.revenue_discrepancy_causes(read_ledger(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
 def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_postings(read_ledger(spark, data_dir))
 
@@ -322,6 +333,14 @@ def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.feed_header_check(read_feed_files(spark, data_dir))
 
 
+def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings per current delivery; the accepted lines are stored once, then audited."""
+    feed_files = read_feed_files(spark, data_dir)
+    path = scratch_dir(spark, "delivery_findings")
+    feed.accepted_lines(read_feed_lines(spark, data_dir), feed_files).write.parquet(path)
+    return findings.delivery_findings(audit_ops.audit(spark.read.parquet(path)), feed_files)
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.resent_files(read_feed_files(spark, data_dir))
 
@@ -386,6 +405,19 @@ def ledger_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ledger_table_roundtrip(read_ledger(spark, data_dir), "ledger", "ledger_audit", run_dir)
 
 
+def csv_ledger_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.csv_ledger_audit_job(spark, table_path(data_dir, "ledger_files"), scratch_dir(spark, "csv_ledger_audit"))
+
+
+def ledger_refresh_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [table_path(data_dir, name) for name in ("ledger", "feed_lines", "feed_files")]
+    return jobs.ledger_refresh_audit_job(spark, *tables, scratch_dir(spark, "ledger_refresh"))
+
+
+def ledger_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ledger_repair_job(spark, table_path(data_dir, "ledger"), scratch_dir(spark, "ledger_repair"))
+
+
 # -- approximate statistics, robust spikes and the label classifier ----------------
 
 
