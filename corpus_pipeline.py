@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least doc_id."""
-    found = near_duplicates.near_duplicates(docs)
+    """One document of each group that shares four fifths of its shingles, the one with the least doc_id."""
+    found = near_duplicates.near_duplicates(docs, percent=80)
     dropped = found.where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

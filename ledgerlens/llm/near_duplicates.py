@@ -2,8 +2,8 @@
 
 1. Each text becomes its set of distinct five-word shingles.  Texts with equal sets form a
    class, and only the class's least document goes on.
-2. ``MINIMA`` minimum hashes of the set give ``BANDS`` band keys; of each minimum, only the two
-   low bits are kept, packed into a 32-byte signature.
+2. ``MINIMA`` minimum hashes of the set give band keys, of as many minima each as the threshold
+   allows; of each minimum, only the two low bits are kept, packed into a 32-byte signature.
 3. Documents that share a band key are candidates.  Counting equal bits estimates their
    similarity, corrected for chance agreement; pairs clearly below the threshold go.
    What is left joins documents into clusters.
@@ -11,7 +11,7 @@
 
 Large buckets and clusters are cut into blocks, and each pair of blocks is a task group of its
 own.  A group reports a spanning forest of its links, so output never grows with the square
-of a group.  A pair at the threshold shares no band with a probability of 4e-7.
+of a group.  A pair at the threshold shares no band with a probability of ``MISSED`` at most.
 """
 
 from __future__ import annotations
@@ -31,9 +31,7 @@ from ledgerlens.llm.words import constants, grams_by_text, mix, portions, split_
 
 SHINGLE = 5
 MINIMA = 128
-BANDS, ROWS = 25, 5
-# Estimates err by 0.037 (one deviation) at a similarity of 0.85; the margin is five of these.
-MARGIN = 0.19
+MISSED = 1e-6
 # Members of a block, for signatures and for full sets.
 SIGNATURE_BLOCK = 4096
 SET_BLOCK = 512
@@ -75,19 +73,37 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - differ / MINIMA / 0.75
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, 2):
-        shingles, bounds = shingle_sets(batch.column(2))
-        least = minima(shingles, bounds)
-        keys = least[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
-        keys = mix((keys * constants(ROWS, 13)).sum(axis=2) + constants(BANDS, 14)).astype(np.int64)
-        sets = [hashlib.blake2b(shingles[a:b].tobytes(), digest_size=16).digest() for a, b in pairwise(bounds)]
-        columns = [
-            batch.column(0), batch.column(1), pa.array(np.diff(bounds)), pa.array(sets, pa.binary()),
-            pa.array([x.tobytes() for x in pack(least)], pa.binary()),
-            pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["_id", "_digest", "n_shingles", "set_id", "signature", "bands"])
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands and minima per band: the longest bands that miss a pair at the threshold with ``MISSED`` at most."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (MINIMA // rows)
+    rows = max((n for n in range(1, MINIMA + 1) if missed(n) <= MISSED), default=1)
+    return MINIMA // rows, rows
+
+
+def least_estimate(percent: int) -> float:
+    """The threshold less five deviations of the estimate of a pair that is just at it."""
+    differ = 0.75 * (1 - percent / 100)
+    return percent / 100 - 5 * (differ * (1 - differ) / MINIMA) ** 0.5 / 0.75
+
+
+def _features(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    bands, rows = band_shape(percent)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 2):
+            shingles, bounds = shingle_sets(batch.column(2))
+            least = minima(shingles, bounds)
+            keys = least[:, : bands * rows].reshape(-1, bands, rows)
+            keys = mix((keys * constants(rows, 13)).sum(axis=2) + constants(bands, 14)).astype(np.int64)
+            sets = [hashlib.blake2b(shingles[a:b].tobytes(), digest_size=16).digest() for a, b in pairwise(bounds)]
+            columns = [
+                batch.column(0), batch.column(1), pa.array(np.diff(bounds)), pa.array(sets, pa.binary()),
+                pa.array([x.tobytes() for x in pack(least)], pa.binary()),
+                pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands, keys.ravel()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["_id", "_digest", "n_shingles", "set_id", "signature", "bands"])
+
+    return find
 
 
 def _blocked(members: DataFrame, key: str, size: int) -> DataFrame:
@@ -128,7 +144,7 @@ def _links(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[labels[linked]])], names=["u", "v"])
 
 
-def _similar(least_estimate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _similar(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             task, ids = table["task"].to_numpy(), table["_id"].to_numpy()
@@ -141,7 +157,7 @@ def _similar(least_estimate: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
             rows = np.flatnonzero(end)
             step = 1
             while len(rows := rows[rows + step < end[rows]]):
-                near = rows[estimate(signatures[rows], signatures[rows + step]) >= least_estimate]
+                near = rows[estimate(signatures[rows], signatures[rows + step]) >= least]
                 if len(near):
                     labels = merge_labels(labels, near, near + step)
                 step += 1
@@ -149,7 +165,7 @@ def _similar(least_estimate: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 own, mine = np.arange(n), signatures[a : a + n]
                 for i in range(n - 1):
                     others = np.flatnonzero(own[i + 1 :] != own[i]) + i + 1
-                    near = others[estimate(mine[others], mine[i]) >= least_estimate]
+                    near = others[estimate(mine[others], mine[i]) >= least]
                     if len(near):
                         joined = np.unique(np.r_[own[i], own[near]])
                         own[np.isin(own, joined)] = joined[0]
@@ -223,14 +239,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     a doc_id count as one document; a row without doc_id is linked with nothing and kept.
     """
     keyed = with_row_key(docs)
-    features = written(keyed.select(*ROW_KEY, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_features, FEATURES), "shingles")
+    features = written(keyed.select(*ROW_KEY, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_features(percent), FEATURES), "shingles")
     linkable = features.where((F.col("n_shingles") > 0) & (F.col("_id") > -(2**63)))
     classes = linkable.groupBy("set_id").agg(F.min("_id").alias("_id"))
     first = linkable.join(classes, ["set_id", "_id"]).dropDuplicates(["set_id", "_id"])
 
     buckets = first.select("_id", "signature", F.explode("bands").alias("band"))
     dealt = _by_task(_blocked(buckets, "band", SIGNATURE_BLOCK).select("task", "_id", "signature"))
-    clusters = connected_components(dealt.mapInArrow(_similar(percent / 100 - MARGIN), "u long, v long"))
+    clusters = connected_components(dealt.mapInArrow(_similar(least_estimate(percent)), "u long, v long"))
 
     members = first.select(*ROW_KEY).join(clusters.withColumnRenamed("node", "_id"), "_id")
     members = _blocked(members, "component", SET_BLOCK).select(*ROW_KEY, "task")
