@@ -40,8 +40,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key runs from its BEGIN line to its END line.  Where the next such line is no END of a
+# key, or none follows, it runs to the end of its base64 lines, which may be quoted, escaped or
+# joined by spaces and may have header fields before them.  Loops over lines are possessive, as
+# others take stack for each turn.
+_BETWEEN = r"""(?:[\s"'>#*+,;|/]|\\[nrt])*+"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+|(?:(?!-----)[\s\S]){{0,300}}?[A-Za-z0-9+/=]{{40,}}+)"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:{_BETWEEN}[A-Za-z0-9+/=]++(?:(?<==)|(?=[ \t]*(?:[\r\n"'\\]|$)))){{0,2}}+"""
+    r")?"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
