@@ -36,8 +36,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents taken up to twice so that small groups weigh more than their size, within as many tokens."""
-    mixed = mixing.mix_sources(docs.withColumn("_form", text_form()), ("_form", "lang", "source"), max_epochs=2, temper=0.9)
+    """Documents taken up to twice so that text forms and languages weigh the same, within as many tokens."""
+    even = {"_form": mixing.EVEN, "lang": mixing.EVEN}
+    mixed = mixing.mix_sources(docs.withColumn("_form", text_form()), ("_form", "lang", "source"), even, max_epochs=2, temper=0.9)
     return mixed.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
 
 

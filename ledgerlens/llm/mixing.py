@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import bounded_broadcast, stored
 
+# Stands for all groups of a level that its weights don't name.
+OTHERS = "*"
+EVEN = {OTHERS: 1.0}
 # Rows of one group that share a slot of its seeded order, on average.
 ROWS_PER_SLOT = 1000
 
@@ -44,7 +47,7 @@ def allocate(
             F.col(levels[depth - 1]).cast("string").alias("value"),
         ).agg(F.sum("capacity").alias("capacity"), F.sum("supply").alias("supply"))
         given = weights.get(levels[depth - 1], {})
-        weight = F.pow("supply", F.lit(temper))
+        weight = F.lit(float(given[OTHERS])) if OTHERS in given else F.pow("supply", F.lit(temper))
         for value, w in given.items():
             weight = F.when(F.col("value") == value, F.lit(float(w))).otherwise(weight)
         own = own.withColumn("weight", weight).where("weight > 0 AND capacity > 0")
@@ -73,8 +76,8 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``mix_tokens`` and ``mix_copies``, how often each document is taken.
 
-    ``weights`` maps a level to the weights of its values; other groups weigh their supply
-    to the power ``temper``.  The budget is ``budget_share`` of all tokens.  ``tokens``
+    ``weights`` maps a level to the weights of its values, with that of all others under
+    ``OTHERS``; without it, they weigh their supply to the power ``temper``.  The budget is ``budget_share`` of all tokens.  ``tokens``
     defaults to a quarter of the text's bytes, at least 1 (null texts too).  Rows equal in
     id and text are taken together or not at all.  An empty table gives an empty result.
     """

@@ -91,9 +91,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document is taken so that text forms, languages and sources meet their weights."""
+    """How often each document is taken, up to twice, so that text forms and languages weigh the same.
+
+    What a language lacks for its share goes to the others of its text form.
+    """
     docs = read_table(spark, data_dir, "documents").withColumn("domain", text_form())
-    return mixing.mix_sources(docs).select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_copies")
+    mixed = mixing.mix_sources(docs, weights={"domain": mixing.EVEN, "lang": mixing.EVEN}, max_epochs=2)
+    return mixed.select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_copies")
 
 
 def text_form() -> Column:
