@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import scratch_dir
 
+FREQUENT = 1000
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` computed once, as Parquet in the shared folder, with its lineage cut."""
@@ -18,12 +20,29 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def spread_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``side``, which has one row per key, without one task for a frequent key.
+
+    Fewer than ``FREQUENT`` keys can hold more than one ``FREQUENT``-th of the rows each, so their
+    part of ``side`` is small at any size and is broadcast.  Null keys match nothing.
+    """
+    total = rows.count()
+    frequent = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = written(frequent.where(F.col("_n") * FREQUENT > total).select(key), "frequent")
+    known = side.join(F.broadcast(frequent), key, "left_semi")
+    rest = rows.where(F.col(key).isNotNull()).join(F.broadcast(frequent), key, "left_anti").join(side, key, "left")
+    easy = rows.join(F.broadcast(frequent.withColumn("_frequent", F.lit(True))), key, "left")
+    easy = easy.where(F.col("_frequent") | F.col(key).isNull()).drop("_frequent").join(F.broadcast(known), key, "left")
+    return easy.unionByName(rest)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of ``edges`` (u, v); the component is its least node.
 
     Each round links every node's larger neighbours, then its smaller ones, to the least
     neighbour, until every component is a star around its least node.  Edges never
-    outnumber the original ones, and no node's edges meet in one task.
+    outnumber the original ones.  The hub of a star is a frequent join key, which adaptive
+    execution splits over tasks.
     """
     edges = written(
         edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links"

@@ -7,10 +7,14 @@ quality) and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    alignment,
     byte_bpe,
     fingerprint,
     language,
@@ -20,6 +24,7 @@ from ledgerlens.llm import (
     quality_rules,
     repeats,
     secret_scan,
+    simhash,
     warc,
 )
 from ledgerlens.session import scratch_dir
@@ -110,3 +115,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = quality_rules.apply_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return rated.select("doc_id", *[F.col(f"quality_rules.{x}") for x in names])
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group that fingerprints within three bits join it to."""
+    found = simhash.simhash_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", simhash.hex_text(F.col("fingerprint")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document, with a digest of the groups."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    models = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *models)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
