@@ -2,13 +2,13 @@
 
 1. Each text is encoded by both tokenizers.  An interval of tokens is cut at an end that both have
    near its middle, found by bisection, and both halves are cut again; an interval without a
-   common end is a group.  All intervals of a block of texts are cut side by side.
-2. Every A token of a group is linked with every B token of it.  A block lists its distinct id
-   pairs with the number of texts that have them, so the corpus-wide counts shuffle one
-   row per block and pair.
-3. The counts go back to the blocks, which are read once more to rate the links of each text.
+   common end is a group.  All intervals of some texts are cut side by side.
+2. Every A token of a group is linked with every B token of it.  A block of texts becomes its distinct
+   groups and the sequence of their numbers, and lists its linked id pairs with the number of
+   texts that have them, so the corpus-wide counts shuffle one row per block and pair.
+3. The counts go back to the blocks, which rate each distinct group once and add up the texts.
 
-Tokens travel packed, about a byte each.  Vocabularies have a fixed size and are read on the driver.
+Vocabularies have a fixed size and are read on the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import PATTERN, _packed, _unpacked, gather
 from ledgerlens.llm.graph import written
-from ledgerlens.llm.words import portions
+from ledgerlens.llm.words import mix, portions
 
 # Bytes of text in a block.
 BLOCK = 1 << 20
@@ -81,13 +81,14 @@ def common_ends(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     low, high = bounds[:-1], bounds[1:] - 1
     found = [high[low <= high]]
+    low, high = low[low < high], high[low < high]
     tries = np.zeros(len(low), np.int64)
     while len(low):
         # The middle, then the ends next to it on either side, farther and farther out.
         at = (low + high) // 2 + np.where(tries % 2, (tries + 1) // 2, -(tries // 2))
         inside = (low <= at) & (at < high)
         at = np.where(inside, at, low)
-        common = inside & (b[np.minimum(np.searchsorted(b, a[at]), len(b) - 1)] == a[at]) if len(b) else inside
+        common = inside & (b[np.searchsorted(b, a[at])] == a[at])
         found.append(at[common])
         rest = ~common & (tries <= high - low)
         low, high, tries = (
@@ -101,16 +102,28 @@ def common_ends(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Side:
-    """One tokenizer's tokens in a block of texts: their ids, and how many each text and each group has."""
+class Groups:
+    """The groups of a block of texts: the ids of all A tokens and all B tokens, and how many each group has.
 
-    ids: np.ndarray
+    ``sequence`` holds the groups' numbers in the order of the texts, each of which has ``by_text`` of them.
+    """
+
+    a: np.ndarray
+    a_sizes: np.ndarray
+    b: np.ndarray
+    b_sizes: np.ndarray
+    sequence: np.ndarray
     by_text: np.ndarray
-    by_group: np.ndarray
 
 
-def align_block(texts: list[str], coders: tuple[ByteTokens, PieceTokens]) -> tuple[Side, Side]:
-    """Tokens and groups of several texts.  Texts that a tokenizer doesn't give back have no tokens."""
+def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of as many ``values`` as each of the ``sizes`` says, one after another."""
+    so_far, ends = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)]), np.cumsum(sizes)
+    return so_far[ends] - so_far[ends - sizes]
+
+
+def align_texts(texts: list[str], coders: tuple[ByteTokens, PieceTokens]) -> Groups:
+    """The groups of several texts.  Texts that a tokenizer doesn't give back have none."""
     found = []
     for text in texts:
         pair = [coder.encode(text) if text else [] for coder in coders]
@@ -118,81 +131,83 @@ def align_block(texts: list[str], coders: tuple[ByteTokens, PieceTokens]) -> tup
         whole = all(b"".join(map(coder.bytes.__getitem__, ids)) == want for coder, ids in zip(coders, pair, strict=True))
         found.append(pair if whole else [[], []])
     ids = [np.array([k for pair in found for k in pair[side]], np.int64) for side in (0, 1)]
-    by_text = [np.array([len(pair[side]) for pair in found], np.int64) for side in (0, 1)]
+    bounds = np.cumsum([0, *(len(pair[0]) for pair in found)])
     ends = [np.cumsum(np.array([*map(len, coder.bytes)])[own]) for coder, own in zip(coders, ids, strict=True)]
-    cut = common_ends(*ends, np.r_[0, np.cumsum(by_text[0])])
-    other = np.searchsorted(ends[1], ends[0][cut])
-    return tuple(Side(x, n, np.diff(np.r_[-1, at])) for x, n, at in zip(ids, by_text, (cut, other), strict=True))
-
-
-def groups_by_text(a: Side) -> np.ndarray:
-    """The number of groups of each text."""
-    ends = np.cumsum(a.by_group)
-    return np.diff(np.r_[0, np.searchsorted(ends, np.cumsum(a.by_text), side="right")])
-
-
-def linked_pairs(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct linked ids of each text, as (text, a, b, how often)."""
+    cut = common_ends(*ends, bounds)
+    sizes = [np.diff(np.r_[-1, at]) for at in (cut, np.searchsorted(ends[1], ends[0][cut]))]
+    return Groups(ids[0], sizes[0], ids[1], sizes[1], np.arange(len(cut)), np.diff(np.searchsorted(cut, bounds)))
+
+
+def distinct_groups(parts: list[Groups]) -> Groups:
+    """Groups of several parts in one, each distinct one once, the most frequent first."""
+    a, a_sizes, b, b_sizes, _, by_text = (np.concatenate([getattr(p, x.name) for p in parts]) for x in fields(Groups))
+    digest = np.zeros(len(a_sizes), np.uint64)
+    for side, (ids, sizes) in enumerate(((a, a_sizes), (b, b_sizes))):
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        digest += totals(mix((ids << 32 | 2 * place + side + 1).astype(np.uint64)), sizes)
+    _, first, sequence, uses = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-uses, kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    first = first[order]
+    own = [gather(ids, np.r_[0, np.cumsum(sizes)], first)[0] for ids, sizes in ((a, a_sizes), (b, b_sizes))]
+    return Groups(own[0], a_sizes[first], own[1], b_sizes[first], number[sequence], by_text)
+
+
+def linked_pairs(groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked ids of each group: how many distinct pairs it has, the pairs (a << 32 | b), and how often each is linked."""
     sides = []
-    for side in (a, b):
+    for ids, sizes in ((groups.a, groups.a_sizes), (groups.b, groups.b_sizes)):
         # Equal tokens of a group are taken together, so that a long group stays small.
-        key = np.repeat(np.arange(len(side.by_group)), side.by_group) << 32 | side.ids
-        key, times = np.unique(key, return_counts=True)
+        key, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | ids, return_counts=True)
         sides.append((key >> 32, key & 0xFFFFFFFF, times))
     (group, left, times), (others, right, more) = sides
     first, last = np.searchsorted(others, group), np.searchsorted(others, group, side="right")
     index = np.repeat(np.arange(len(group)), last - first)
     partner = np.arange(len(index)) - np.repeat(np.cumsum(last - first) - last, last - first)
-    text = np.repeat(np.arange(len(a.by_text)), groups_by_text(a))[group[index]]
-    most = (left.max(initial=0) + 1, right.max(initial=0) + 1)
-    key, times = (text * most[0] + left[index]) * most[1] + right[partner], times[index] * more[partner]
-    order = np.argsort(key)
-    key, times = key[order], times[order]
-    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else order
-    pair, last = np.divmod(key[start], most[1])
-    return pair // most[0], pair % most[0], last, np.add.reduceat(times, start) if len(start) else times
+    sizes = np.bincount(group[index], minlength=len(groups.a_sizes))
+    return sizes, left[index] << 32 | right[partner], times[index] * more[partner]
 
 
-@functools.cache
-def _numbers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The decimal ids below ``size``, each with every mark that may follow it, as bytes and bounds."""
-    texts = [b"%d%s" % (k, mark) for k in range(size) for mark in (b",", b"|", b";", b"")]
-    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+def texts_by_pair(groups: Groups) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct linked pairs of a block, and how many texts have each."""
+    sizes, pairs, _ = linked_pairs(groups)
+    pairs, number = np.unique(pairs, return_inverse=True)
+    text = np.repeat(np.arange(len(groups.by_text)), groups.by_text)
+    text, used = np.divmod(np.unique(text * len(sizes) + groups.sequence), max(len(sizes), 1))
+    found, ends = gather(number, np.r_[0, np.cumsum(sizes)], used)
+    once = np.unique(np.repeat(text, np.diff(np.r_[0, ends])) * len(pairs) + found)
+    return pairs, np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
 
 
-def group_texts(a: Side, b: Side) -> pa.Array:
+def group_texts(groups: Groups) -> pa.Array:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
-    sizes = a.by_text + b.by_text
-    number = np.empty(len(a.ids) + len(b.ids), np.int64)
-    before = [np.cumsum(side.by_group) for side in (a, b)]
-    # A group's A tokens come behind all earlier B tokens, and its B tokens behind its A tokens.
-    for side, others, mark in ((a, before[1] - b.by_group, 1), (b, before[0], 2)):
-        at = np.arange(len(side.ids)) + np.repeat(others, side.by_group)
-        number[at] = 4 * side.ids
-        number[at[np.cumsum(side.by_group) - 1]] += mark
-    last = np.cumsum(sizes)[sizes > 0] - 1
-    number[last] += 1
-    data, ends = gather(*_numbers(1 << int(number.max(initial=0) // 4).bit_length()), number)
-    offsets = np.r_[0, ends][np.r_[0, np.cumsum(sizes)]].astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), len(sizes), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
+    a, b = ([*map(str, x.tolist())] for x in (groups.a, groups.b))
+    ends = np.cumsum(groups.a_sizes).tolist(), np.cumsum(groups.b_sizes).tolist()
+    starts = [0, *ends[0]], [0, *ends[1]]
+    own = [f"{','.join(a[i:j])}|{','.join(b[k:m])}".encode() for i, j, k, m in zip(starts[0], ends[0], starts[1], ends[1], strict=False)]
+    # Each group with a semicolon, and without one for the end of a text.
+    table = [x for text in own for x in (text + b";", text)]
+    index = 2 * groups.sequence
+    index[np.cumsum(groups.by_text)[groups.by_text > 0] - 1] += 1
+    data, ends = gather(np.frombuffer(b"".join(table), np.uint8), np.cumsum([0, *map(len, table)]), index)
+    offsets = np.r_[0, ends][np.r_[0, np.cumsum(groups.by_text)]].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
 
 
 def _encoder(a: bytes, b: bytes):
-    """Blocks of texts, with their tokens and their distinct linked pairs."""
-
-    def flush(ids: list[int | None], parts: list[tuple[Side, Side]], block: int) -> pa.RecordBatch:
-        left, right = (Side(*(np.concatenate([getattr(p[k], x.name) for p in parts]) for x in fields(Side))) for k in (0, 1))
-        text, one, other, _ = linked_pairs(left, right)
-        pairs, n = np.unique(one << 32 | other, return_counts=True)
-        found = pa.StructArray.from_arrays(
-            [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(n)], ["a", "b", "texts"]
-        )
+    """Blocks of texts, with their groups and linked pairs."""
+
+    def flush(ids: list[int | None], parts: list[Groups], block: int) -> pa.RecordBatch:
+        groups = distinct_groups(parts)
+        pairs, texts = texts_by_pair(groups)
+        columns = [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(texts)]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([block], pa.int64()),
                 pa.array([ids], pa.list_(pa.int64())),
-                pa.array([_packed(*(x for side in (left, right) for x in (side.ids, side.by_text, side.by_group)))], pa.binary()),
-                pa.ListArray.from_arrays(np.array([0, len(pairs)], np.int32), found),
+                pa.array([_packed(*(getattr(groups, x.name) for x in fields(Groups)))], pa.binary()),
+                pa.ListArray.from_arrays(np.array([0, len(pairs)], np.int32), pa.StructArray.from_arrays(columns, ["a", "b", "texts"])),
             ],
             names=["block", "doc_id", "tokens", "pairs"],
         )
@@ -204,7 +219,7 @@ def _encoder(a: bytes, b: bytes):
         # Few texts at a time, so that their ends stay in the processor's cache.
         for batch in portions(batches, 1, BLOCK // 8):
             ids += batch.column(0).to_pylist()
-            parts.append(align_block(batch.column(1).to_pylist(), _tokenizers(a, b)))
+            parts.append(align_texts(batch.column(1).to_pylist(), _tokenizers(a, b)))
             size += batch.column(1).nbytes
             if size >= BLOCK:
                 yield flush(ids, parts, new())
@@ -220,18 +235,17 @@ def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             doc_ids, tokens, counts = (batch.column(k)[row] for k in range(3))
-            values = _unpacked(tokens.as_py())
-            left, right = Side(*values[:3]), Side(*values[3:])
-            text, one, other, times = linked_pairs(left, right)
+            groups = Groups(*_unpacked(tokens.as_py()))
+            sizes, pairs, times = linked_pairs(groups)
             known = counts.values.flatten() if counts.is_valid else [np.empty(0, np.int64)] * 4
             a, b, texts, best = (np.asarray(x).astype(np.int64) for x in known)
             order = np.argsort(a << 32 | b)
-            at = order[np.searchsorted(a << 32 | b, one << 32 | other, sorter=order)]
-            total = lambda x: pa.array(np.bincount(text, x, len(left.by_text)).astype(np.int64))
-            columns = [
-                doc_ids.values, pa.array(left.by_text), pa.array(right.by_text), pa.array(groups_by_text(left)),
-                total(times), total(times * best[at]), total(times * texts[at]), group_texts(left, right),
-            ]
+            at = order[np.searchsorted(a << 32 | b, pairs, sorter=order)]
+            by_group = (
+                groups.a_sizes, groups.b_sizes, np.ones_like(groups.a_sizes), groups.a_sizes * groups.b_sizes,
+                totals(times * best[at], sizes), totals(times * texts[at], sizes),
+            )
+            columns = [doc_ids.values, *(pa.array(totals(x[groups.sequence], groups.by_text)) for x in by_group), group_texts(groups)]
             yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in RATED.split(", ")])
 
 

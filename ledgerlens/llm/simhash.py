@@ -6,7 +6,8 @@
    fingerprints differ in, some mask keeps none of them, so every pair within the radius
    falls into one bucket of some mask.  No pair is missed.
 3. A bucket with more than ``CROWDED`` fingerprints is covered again by further masks, which
-   leave fewer and fewer bits free, so that every bucket ends up small.
+   leave fewer and fewer bits free, until it is small or has ``FREE`` free bits at most, and so
+   2 to the power of ``FREE`` fingerprints.
 4. Within small buckets the differing bits are counted.
 """
 
@@ -30,6 +31,7 @@ BITS = 64
 RADIUS = 3
 # Fingerprints that a bucket may hold before it is covered again.
 CROWDED = 1000
+FREE = 10
 PIECE = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -101,10 +103,10 @@ def close_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
         dealt = rest.select("fingerprint", masks.alias("mask")).withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
         shared = dealt.groupBy("mask", "bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         members = written(dealt.join(shared, ["mask", "bucket"]), "buckets")
-        small = members.where(F.col("members") <= crowded).groupBy("mask", "bucket")
-        lists = small.agg(F.collect_list("fingerprint").alias("members")).select("members")
+        small = (F.col("members") <= crowded) | (F.bit_count("mask") >= BITS - FREE)
+        lists = members.where(small).groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members")).select("members")
         links.append(lists.mapInArrow(partial(_close, radius=RADIUS), "u long, v long"))
-        rest = members.where(F.col("members") > crowded).select("fingerprint", "mask").distinct()
+        rest = members.where(~small).select("fingerprint", "mask").distinct()
         level += 1
     found = links[0]
     for more in links[1:]:
