@@ -34,6 +34,8 @@ SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Bytes of text in a block.
 BLOCK = 24 << 20
+# Texts of a block that are put together at a time.
+TEXTS_AT_ONCE = 200
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _PART = "block long, kind int, bucket int, data binary"
 
@@ -211,33 +213,44 @@ def _encode(ranks: dict[bytes, int]):
     return encode
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of a block from its words' ids, which come first."""
-    block, words, table = None, [], None
-    for batch in batches:
-        for own, kind, data in zip(*(batch.column(k).to_pylist() for k in (0, 1, 3)), strict=True):
-            if own != block:
-                block, words, table = own, [], None
-            if kind == 0:
-                words.append(_unpacked(data))
-                continue
-            if table is None:
-                number, sizes, flat = (np.concatenate([w[k] for w in words]) if words else np.empty(0, np.int64) for k in range(3))
-                order = np.argsort(number)
-                flat, ends = gather(flat, np.r_[0, np.cumsum(sizes)], order)
-                table, words = (flat, np.r_[0, ends]), []
-            sequence, lengths, low, high = _unpacked(data)
-            ids, ends = gather(*table, sequence)
-            bounds = np.r_[0, ends][np.r_[0, np.cumsum(lengths)]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(low | high << 32), pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))], names=["row", "ids"]
-            )
-
+def _reassembler(tables: dict[str, tuple[np.ndarray, np.ndarray]]):
+    """Texts of a block from its words' ids, which come first, with the ids looked up in each of ``tables``."""
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None) -> DataFrame:
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, words, table = None, [], None
+        for batch in batches:
+            for at in range(len(batch)):
+                own, kind, data = (batch.column(k)[at].as_py() for k in (0, 1, 3))
+                if own != block:
+                    block, words, table = own, [], None
+                if kind == 0:
+                    words.append(_unpacked(data))
+                    continue
+                if table is None:
+                    number, sizes, flat = (np.concatenate([w[k] for w in words]) if words else np.empty(0, np.int64) for k in range(3))
+                    order = np.argsort(number)
+                    flat, ends = gather(flat.astype(np.int32), np.r_[0, np.cumsum(sizes)], order)
+                    table, words = (flat, np.r_[0, ends]), []
+                sequence, lengths, low, high = _unpacked(data)
+                rows, ends = low | high << 32, np.r_[0, np.cumsum(lengths)]
+                for first in range(0, len(rows), TEXTS_AT_ONCE):
+                    bounds = ends[first : first + TEXTS_AT_ONCE + 1]
+                    ids, till = gather(*table, sequence[bounds[0] : bounds[-1]])
+                    till = np.r_[0, till][bounds - bounds[0]]
+                    found = [pa.ListArray.from_arrays(till.astype(np.int32), ids), *(_looked_up(ids, till, x) for x in tables.values())]
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[first : first + TEXTS_AT_ONCE]), *found], names=["row", "ids", *tables])
+
+    return reassemble
+
+
+def encode_documents(
+    docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None, decoded: bool = False, numbered: bool = False
+) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``, as the tokenizer's own library would encode each text.
 
-    A null text is empty and has no ids; so has the row of a null doc_id its ids.  Repeated
+    ``decoded`` adds ``bytes``, the ids joined with the table of token bytes, and ``numbered`` adds ``id_text``,
+    the decimal ids, each followed by a space.  Both are made as a text is put together, in the same
+    Python process.  A null text is empty and has no ids; so has the row of a null doc_id its ids.  Repeated
     rows each have a result.  ``buckets`` are the parts into which distinct words are dealt.
     """
     spark = docs.sparkSession
@@ -247,39 +260,50 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], buckets: int | No
     blocks = written(rows.mapInArrow(_blocks(buckets), _PART), "tokens")
     words = blocks.where("kind = 0").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encode(ranks), _PART)
     parts = words.union(blocks.where("kind = 1")).repartition("block").sortWithinPartitions("block", "kind")
-    tokens = parts.mapInArrow(_reassemble, "row long, ids array<int>")
-    return tokens.select(F.when(F.col("row") != missing, F.col("row")).alias("doc_id"), "ids")
+    tables = ({"bytes": token_bytes(ranks)} if decoded else {}) | ({"id_text": token_numbers(ranks)} if numbered else {})
+    schema = ", ".join(["row long, ids array<int>", *(f"{name} binary" for name in tables)])
+    tokens = parts.mapInArrow(_reassembler(tables), schema)
+    return tokens.select(F.when(F.col("row") != missing, F.col("row")).alias("doc_id"), "ids", *tables)
 
 
-def decode_documents(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``tokens`` (doc_id, ids) with ``bytes``, the ids joined with the table of token bytes."""
+def _joined(table: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0, *map(len, table)])
+
+
+def token_bytes(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in a row, and their bounds by id."""
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for data, rank in ranks.items():
         table[rank] = data
-    return _looked_up(tokens, table, "bytes")
+    return _joined(table)
+
 
+def token_numbers(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal ids, each followed by a space, and their bounds."""
+    return _joined([b"%d " % k for k in range(max(ranks.values(), default=-1) + 1)])
 
-def number_texts(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``tokens`` (doc_id, ids) with ``id_text``, the decimal ids, each followed by a space."""
-    return _looked_up(tokens, [b"%d " % k for k in range(max(ranks.values(), default=-1) + 1)], "id_text")
 
+def _looked_up(ids: np.ndarray, bounds: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """For each text, whose ids lie between ``bounds``, the table's bytes of its ids."""
+    data, ends = gather(*table, ids)
+    offsets = np.r_[0, ends][bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
 
-def _looked_up(tokens: DataFrame, table: list[bytes], name: str) -> DataFrame:
-    values, bounds = np.frombuffer(b"".join(table), np.uint8), np.cumsum([0, *map(len, table)])
-    names = [*tokens.columns, name]
-    at = names.index("ids")
+
+def decode_documents(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Stored ``tokens`` (doc_id, ids) with ``bytes``, the ids joined with the table of token bytes."""
+    table = token_bytes(ranks)
+    names = [*tokens.columns, "bytes"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, len(whole), 1000):
-                batch = whole.slice(first, 1000)
-                ids = batch.column(at)
-                data, ends = gather(values, bounds, ids.flatten().to_numpy().astype(np.int64))
-                offsets = np.r_[0, ends][np.r_[0, np.cumsum(ids.value_lengths().to_numpy())]].astype(np.int32)
-                found = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
+            for first in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                ids = batch.column(names.index("ids"))
+                found = _looked_up(ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy())], table)
                 yield pa.RecordBatch.from_arrays([*batch.columns, found], names=names)
 
-    return tokens.mapInArrow(look_up, StructType([*tokens.schema.fields, StructField(name, BinaryType())]))
+    return tokens.mapInArrow(look_up, StructType([*tokens.schema.fields, StructField("bytes", BinaryType())]))
 
 
 def ranks_path(folder: str | None = None) -> str:

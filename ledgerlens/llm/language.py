@@ -25,6 +25,8 @@ from ledgerlens.session import stored
 SLOTS = 1 << 16
 # Neighbouring trigrams depend on each other: a text weighs as at most so many independent ones.
 MOST_EVIDENCE = 40
+FOUND = ("host", "declared", "text_lang", "lang", "confidence")
+UNDETERMINED = "und"
 # Pages of its parent's average that a host, domain or suffix starts from.
 PRIOR_PAGES = 4.0
 
@@ -50,10 +52,11 @@ class TextModel:
 def fit_text_model(docs: DataFrame, languages: Sequence[str] | None = None) -> TextModel:
     """Trigram counts per language over all ``docs`` that have a ``lang``.
 
-    The model has one column for each of ``languages``, by default all that occur.
+    The model has one column for each of ``languages``, by default all that occur.  Without any,
+    every text is in the undetermined language, ``und``.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    names = sorted(languages or [r[0] for r in known.select("lang").distinct().collect()])
+    names = sorted(languages or [r[0] for r in known.select("lang").distinct().collect()] or [UNDETERMINED])
     index = {x: k for k, x in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,9 +70,8 @@ def fit_text_model(docs: DataFrame, languages: Sequence[str] | None = None) -> T
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["cell", "n"])
 
     counts = np.zeros(SLOTS * len(names))
-    if names:
-        for cell, n in known.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-            counts[cell] = n  # at most SLOTS cells for each language
+    for cell, n in known.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = n  # at most SLOTS cells for each language
     counts = counts.reshape(SLOTS, len(names)) + 0.1
     return TextModel(names, np.log(counts / counts.sum(axis=0)))
 
@@ -80,8 +82,9 @@ def _page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;", " ")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
+    own = [name for name in pages.columns if name not in ("html", *FOUND)]
     rows = pages.select(
-        F.struct(*pages.columns).dropFields("html").alias("page") if len(pages.columns) > 1 else F.struct(F.lit(1)).alias("page"),
+        F.struct(*own).alias("page") if own else F.struct(F.lit(1)).alias("page"),
         host.alias("host"),
         F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1)).alias("declared"),
         visible.alias("visible"),
@@ -117,7 +120,8 @@ def identify_language(pages: DataFrame, model: TextModel) -> DataFrame:
     """``pages`` without ``html``, with ``host``, ``declared``, ``text_lang``, ``lang`` and ``confidence``.
 
     A page without text, address or markup is judged by what remains, in the end by the
-    whole table's languages.  Ties go to the language that comes first by name.
+    whole table's languages.  Ties go to the language that comes first by name.  Columns of ``pages`` with
+    one of the new names are replaced.
     """
     k = len(model.languages)
     evidence = stored(_page_evidence(pages, model))

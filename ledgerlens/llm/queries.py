@@ -72,9 +72,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(byte_bpe.ranks_path())
-    tokens = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    both = byte_bpe.number_texts(byte_bpe.decode_documents(tokens, ranks), ranks)
-    return both.select(
+    tokens = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks, decoded=True, numbered=True)
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.rtrim(F.col("id_text").cast("string")), 256).alias("ids_sha256"),

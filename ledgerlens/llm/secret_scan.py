@@ -42,13 +42,13 @@ BASE_RULES = (
 )
 # A private key runs from its BEGIN line to its END line.  Where the next such line is no END of a
 # key, or none follows, it runs to the end of its base64 lines, which may be quoted, escaped or
-# joined by spaces and may have header fields before them.  Loops over lines are possessive, as
+# joined by spaces and may have header fields of any length before them.  Loops over lines are possessive, as
 # others take stack for each turn.
 _BETWEEN = r"""(?:[\s"'>#*+,;|/]|\\[nrt])*+"""
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:"
     r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-    rf"|(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+|(?:(?!-----)[\s\S]){{0,300}}?[A-Za-z0-9+/=]{{40,}}+)"
+    rf"|(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+|(?:(?!-----|[A-Za-z0-9+/=]{{40}})[\s\S])*+[A-Za-z0-9+/=]{{40,}}+)"
     rf"(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*+"
     rf"""(?:{_BETWEEN}[A-Za-z0-9+/=]++(?:(?<==)|(?=[ \t]*(?:[\r\n"'\\]|$)))){{0,2}}+"""
     r")?"
@@ -84,8 +84,8 @@ def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         index.groupBy(*ROW_KEY)
         .agg(F.collect_set("trigram").alias("found"))
-        .select(*ROW_KEY, F.array_compact(F.array(*kinds)).alias("kinds"))
-        .where(F.size("kinds") > 0)
+        .select(*ROW_KEY, F.array_compact(F.array(*kinds)).alias("_kinds"))
+        .where(F.size("_kinds") > 0)
     )
 
 
@@ -128,9 +128,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULE
     text = F.coalesce(F.col("text"), F.lit(""))
     found = []
     for order, rule in enumerate(rules):
-        may_match = F.lit(True) if queries[rule.kind] is None else F.array_contains("kinds", rule.kind)
+        may_match = F.lit(True) if queries[rule.kind] is None else F.array_contains("_kinds", rule.kind)
         found.append(F.when(may_match & F.rlike(text, F.lit(rule.pattern)), _spans(text, rule, order)).otherwise(none))
-    return keyed.withColumn("secrets", F.sort_array(F.concat(*found))).drop(*ROW_KEY, "kinds")
+    return keyed.withColumn("secrets", F.sort_array(F.concat(*found))).drop(*ROW_KEY, "_kinds")
 
 
 def span_text(spans: Column) -> Column:

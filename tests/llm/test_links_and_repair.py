@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import alignment, simhash, turn_repair
+from ledgerlens.llm import alignment, language, secret_scan, simhash, turn_repair
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 draw = random.Random(9)
@@ -194,3 +194,22 @@ def test_long_conversations_leave_memory_as_they_are_settled():
     for turn in range(20_000):
         repair.add(turn, "user", "x", False, False)
     assert repair.finish() == 20_000
+
+
+def test_keys_behind_long_headers_are_masked(spark):
+    """The key and its header are made up."""
+    body = "\n".join("Ab3/" * 16 for _ in range(5))
+    text = f"before\n-----BEGIN RSA PRIVATE KEY-----\nComment: {'made up, ' * 600}\n\n{body}\nbehind it all"
+    docs = spark.createDataFrame([(1, text, "own"), (2, None, "own")], "doc_id long, text string, kinds string")
+    got = {r.doc_id: r for r in secret_scan.mask_secrets(docs).collect()}
+    assert got[1].text == "before\n[SECRET]\nbehind it all" and got[1].kinds == "own" and got[2].text is None
+
+
+def test_pages_without_documents_and_with_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>Hello there", "xx", "yy")] * 2, "page_id long, url string, html string, lang string, host string")
+    model = language.fit_text_model(docs)
+    found = language.identify_language(pages, model)
+    assert len(set(found.columns)) == len(found.columns)
+    assert [(r.page_id, r.lang, r.host) for r in found.collect()] == [(1, "und", "a.example")] * 2
+    assert language.identify_language(pages.limit(0), model).count() == 0
