@@ -23,10 +23,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its shingles, the one with the least doc_id."""
+    """One document of each group that shares four fifths of its shingles, the one with the least doc_id.
+
+    Of rows that share a doc_id one stays.  A row without doc_id stays only if no other has its exact text.
+    """
     found = near_duplicates.near_duplicates(docs, percent=80)
     dropped = found.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
+    once = named.join(repeated, "doc_id", "left_anti").unionByName(named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    texts = docs.where("doc_id IS NOT NULL").select(digest.alias("_digest"))
+    nameless = docs.where("doc_id IS NULL").withColumn("_digest", digest).dropDuplicates(["_digest"])
+    return once.unionByName(nameless.join(texts, "_digest", "left_anti").drop("_digest")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text decoded from them."""
     ranks = byte_bpe.read_ranks(byte_bpe.ranks_path())
-    tokens = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    tokens = byte_bpe.encode_documents(docs, ranks, decoded=True)
     return tokens.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 

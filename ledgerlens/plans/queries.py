@@ -19,13 +19,17 @@ from ledgerlens.operators import (
     classifier,
     derive,
     discrepancies,
+    drilldown,
     feed_checks,
     findings,
     history,
     injection,
     iterative,
+    matching,
+    point_in_time,
     quality,
     reconcile,
+    sampling,
     summaries,
     views,
 )
@@ -366,6 +370,43 @@ def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_latest(read_ledger(spark, data_dir), accepted, feed_files)
 
 
+# -- related bookings, samples and drill-downs ---------------------------------------
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ledger_latest_version(read_ledger(spark, data_dir))
+
+
+def reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.reversal_matches(_latest(spark, data_dir))
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.double_bookings(_latest(spark, data_dir))
+
+
+def point_in_time_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed_files = read_feed_files(spark, data_dir)
+    accepted = feed.accepted_lines(read_feed_lines(spark, data_dir), feed_files)
+    return point_in_time.point_in_time_spikes(read_ledger(spark, data_dir), accepted, feed_files)
+
+
+def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.monetary_unit_sample(audit_ops.audit(_latest(spark, data_dir)))
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.kpi_cube(_audited(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
+def fault_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.fault_hotspots(_audited(spark, data_dir))
+
+
+def product_revenue_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.product_revenue_breaks(read_ledger(spark, data_dir))
+
+
 # -- jobs, writing below the session's shared folder -------------------------------
 
 
