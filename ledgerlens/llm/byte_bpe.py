@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Bytes of text in a block.
-BLOCK = 24 << 20
+BLOCK = 40 << 20
+# Bytes by which words are dealt to buckets.
+BEGINNING = 4
 # Texts of a block that are put together at a time.
 TEXTS_AT_ONCE = 200
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -133,6 +137,11 @@ def _split_ids(ids: np.ndarray) -> list[np.ndarray]:
     return [ids & np.uint64(0xFFFFFFFF), ids >> np.uint64(32)]
 
 
+def numbered_words(uses: np.ndarray) -> np.ndarray:
+    """Places of a block's words in the order of their numbers: frequent words have small ones, which pack well."""
+    return np.argsort(-uses, kind="stable")
+
+
 def _blocks(buckets: int):
     """Rows of a block: its words (kind 0) by bucket, and its texts (kind 1) as sequences of word numbers."""
 
@@ -141,21 +150,22 @@ def _blocks(buckets: int):
         uses = np.zeros(len(hashes), np.int64)
         for own, _, _, sequence, _, _ in parts:
             uses[np.searchsorted(hashes, own)] += np.bincount(sequence, minlength=len(own))
-        # Frequent words get small numbers, which pack well.
-        number = np.empty(len(hashes), np.int64)
-        number[np.argsort(-uses, kind="stable")] = np.arange(len(hashes))
-        texts = np.concatenate([p[1] for p in parts])
+        texts = np.concatenate([p[1] for p in parts]).tobytes()
         starts = np.cumsum([0, *(len(p[1]) for p in parts)])
         bounds = np.concatenate([[0], *(p[2][1:] + s for p, s in zip(parts, starts, strict=False))])
-        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True]) if len(order) else np.zeros(1, int)
+        words = [texts[a:b] for a, b in zip(bounds[where].tolist(), bounds[where + 1].tolist(), strict=True)]
+        # Words that begin alike share a bucket and lie side by side, which packs well.
+        bucket = [zlib.crc32(word[:BEGINNING]) % buckets for word in words]
+        order = np.array(sorted(range(len(words)), key=lambda k: (bucket[k], words[k])), np.int64)
+        number = np.empty(len(words), np.int64)
+        number[order[numbered_words(uses[order])]] = np.arange(len(words))
         rows = []
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            own = order[a:b]
-            data, ends = gather(texts, bounds, where[own])
-            sizes = _packed(number[own], np.diff(np.r_[0, ends]))
-            rows.append((block, 0, int(bucket[own[0]]), len(sizes).to_bytes(8, "little") + sizes + pa.compress(data.tobytes(), "zstd", asbytes=True) + len(data).to_bytes(8, "little")))
+        for key, own in itertools.groupby(order.tolist(), bucket.__getitem__):
+            own = [*own]
+            found = [words[k] for k in own]
+            sizes, data = _packed(uses[own], np.array([*map(len, found)])), b"".join(found)
+            packed = pa.Codec("zstd", 9).compress(data, asbytes=True)
+            rows.append((block, 0, key, len(sizes).to_bytes(8, "little") + sizes + packed + len(data).to_bytes(8, "little")))
         for own, _, _, sequence, ids, lengths in parts:
             known = number[np.searchsorted(hashes, own)]
             rows.append((block, 1, -1, _packed(known[sequence], lengths, *_split_ids(ids))))
@@ -195,7 +205,7 @@ def _encode(ranks: dict[bytes, int]):
                 if own != bucket:
                     bucket, known = own, {}
                 size = int.from_bytes(data[:8], "little")
-                number, sizes = _unpacked(data[8 : 8 + size])
+                uses, sizes = _unpacked(data[8 : 8 + size])
                 texts = pa.decompress(data[8 + size : -8], int.from_bytes(data[-8:], "little"), "zstd", asbytes=True)
                 ends = np.cumsum(sizes).tolist()
                 found = [texts[a:b] for a, b in zip([0, *ends], ends, strict=False)]
@@ -204,7 +214,7 @@ def _encode(ranks: dict[bytes, int]):
                         known[word] = coder.encode_ordinary(word.decode())
                 ids = [known[word] for word in found]
                 flat = np.array([x for y in ids for x in y], np.int64)
-                rows.append((block, 0, own, _packed(number, np.array([*map(len, ids)], np.int64), flat)))
+                rows.append((block, 0, own, _packed(uses, np.array([*map(len, ids)], np.int64), flat)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)] if rows else [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.binary())],
                 names=["block", "kind", "bucket", "data"],
@@ -227,9 +237,8 @@ def _reassembler(tables: dict[str, tuple[np.ndarray, np.ndarray]]):
                     words.append(_unpacked(data))
                     continue
                 if table is None:
-                    number, sizes, flat = (np.concatenate([w[k] for w in words]) if words else np.empty(0, np.int64) for k in range(3))
-                    order = np.argsort(number)
-                    flat, ends = gather(flat.astype(np.int32), np.r_[0, np.cumsum(sizes)], order)
+                    uses, sizes, flat = (np.concatenate([w[k] for w in words]) if words else np.empty(0, np.int64) for k in range(3))
+                    flat, ends = gather(flat.astype(np.int32), np.r_[0, np.cumsum(sizes)], numbered_words(uses))
                     table, words = (flat, np.r_[0, ends]), []
                 sequence, lengths, low, high = _unpacked(data)
                 rows, ends = low | high << 32, np.r_[0, np.cumsum(lengths)]
@@ -259,7 +268,7 @@ def encode_documents(
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = written(rows.mapInArrow(_blocks(buckets), _PART), "tokens")
     words = blocks.where("kind = 0").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encode(ranks), _PART)
-    parts = words.union(blocks.where("kind = 1")).repartition("block").sortWithinPartitions("block", "kind")
+    parts = words.union(blocks.where("kind = 1")).repartition("block").sortWithinPartitions("block", "kind", "bucket")
     tables = ({"bytes": token_bytes(ranks)} if decoded else {}) | ({"id_text": token_numbers(ranks)} if numbered else {})
     schema = ", ".join(["row long, ids array<int>", *(f"{name} binary" for name in tables)])
     tokens = parts.mapInArrow(_reassembler(tables), schema)
