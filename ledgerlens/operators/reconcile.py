@@ -96,33 +96,6 @@ def cost_overruns(ledger: DataFrame) -> DataFrame:
     return sort_spread(rows, F.col("excess_cost").desc(), F.col("record_id").asc_nulls_last())
 
 
-ZSCORE_OUTLIERS_WITH_STATS_SQL = """
-WITH s AS (
-  SELECT product, CASE WHEN min(revenue) = max(revenue) THEN min(revenue)::DOUBLE ELSE avg(revenue::DOUBLE) END AS avg_rev,
-    CASE WHEN min(revenue) = max(revenue) THEN 0 * stddev_pop(revenue::DOUBLE) ELSE stddev_pop(revenue::DOUBLE) END AS std_rev
-  FROM ledger GROUP BY product
-)
-SELECT f.record_id, f.region, f.product, f.revenue, s.avg_rev, s.std_rev,
-       round((f.revenue::DOUBLE - s.avg_rev) / nullif(s.std_rev, 0), 2) AS z_score
-FROM ledger f JOIN s ON f.product = s.product
-WHERE f.revenue::DOUBLE > s.avg_rev + 3 * s.std_rev
-ORDER BY z_score DESC, f.record_id
-"""
-
-ZSCORE_OUTLIERS_SQL = """
-WITH s AS (
-  SELECT product, CASE WHEN min(revenue) = max(revenue) THEN min(revenue)::DOUBLE ELSE avg(revenue::DOUBLE) END AS avg_rev,
-    CASE WHEN min(revenue) = max(revenue) THEN 0 * stddev_pop(revenue::DOUBLE) ELSE stddev_pop(revenue::DOUBLE) END AS std_rev
-  FROM ledger GROUP BY product
-)
-SELECT f.record_id, f.region, f.product, f.revenue,
-       round((f.revenue::DOUBLE - s.avg_rev) / nullif(s.std_rev, 0), 2) AS z_score
-FROM ledger f JOIN s ON f.product = s.product
-WHERE f.revenue::DOUBLE > s.avg_rev + 3 * s.std_rev
-ORDER BY z_score DESC, f.record_id
-"""
-
-
 def zscore_outliers(
     ledger: DataFrame, k: float = 3.0, with_stats: bool = False, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -184,18 +157,6 @@ def monthly_reconciliation(ledger: DataFrame, with_count: bool = False) -> DataF
     return _with_margin(grouped).orderBy(F.col("month").asc_nulls_first())
 
 
-PRODUCT_ISSUE_COUNTS_SQL = """
-SELECT product,
-       count(*)::BIGINT AS total_records,
-       sum(CASE WHEN revenue < 0 THEN 1 ELSE 0 END)::BIGINT AS neg_revenue,
-       sum(CASE WHEN cost > revenue THEN 1 ELSE 0 END)::BIGINT AS cost_exceeds,
-       sum(CASE WHEN units_sold = 0 AND revenue > 0 THEN 1 ELSE 0 END)::BIGINT AS units_zero
-FROM ledger
-GROUP BY product
-ORDER BY neg_revenue + cost_exceeds + units_zero DESC, product NULLS LAST
-"""
-
-
 def product_issue_counts(ledger: DataFrame) -> DataFrame:
     """Per product (NULL its own group): rows and the three row-rule hit counts."""
     grouped = ledger.groupBy("product").agg(

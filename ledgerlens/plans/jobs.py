@@ -256,19 +256,6 @@ def _counts_sql(name_column: str, queries: dict[str, str]) -> str:
     )
 
 
-RECONCILIATION_JOB_SQL = _counts_sql(
-    "query_name",
-    {
-        "region_reconciliation": reconcile.REGION_RECONCILIATION_SQL,
-        "negative_revenue_records": reconcile.NEGATIVE_REVENUE_RECORDS_SQL,
-        "cost_overruns": reconcile.COST_OVERRUNS_SQL,
-        "zscore_outliers": reconcile.ZSCORE_OUTLIERS_SQL,
-        "zero_unit_sales": reconcile.ZERO_UNIT_SALES_SQL,
-        "monthly_reconciliation": reconcile.MONTHLY_RECONCILIATION_SQL,
-        "product_issue_counts": reconcile.PRODUCT_ISSUE_COUNTS_SQL,
-    },
-)
-
 REPORT_BUNDLE_WRITE_SQL = _counts_sql(
     "table_name",
     {

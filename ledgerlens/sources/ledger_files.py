@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,10 +27,16 @@ def parse_records(content: str) -> Iterator[tuple]:
     """(record_no, fits_header, ledger fields as text) of each data record of one CSV text.
 
     Names match in any case and with outer white space; a field the header lacks is None.  An
-    empty line is a record of one empty field.
+    empty line is a record of one empty field.  Records end with a line feed, also after a carriage
+    return; a carriage return alone is part of its field.
     """
     csv.field_size_limit(2**31 - 1)
-    records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    # The reader would end a record at a lone carriage return, so another character stands in for it.
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in content) if "\r" in content else ""
+    text = re.sub(r"\r(?!\n)", mark, content.removeprefix("\ufeff"))
+    records = csv.reader(io.StringIO(text, newline=""))
+    if mark:
+        records = ([field.replace(mark, "\r") for field in record] for record in records)
     header = [name.strip().lower() for name in next(records, [])]
     places = [header.index(name) if name in header else None for name in FEED_FIELDS]
     for number, record in enumerate(records, 1):

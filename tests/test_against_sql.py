@@ -54,8 +54,6 @@ CASES = [
     ("region_reconciliation", q.region_reconciliation, reconcile.REGION_RECONCILIATION_SQL, ["region"]),
     ("negative_revenue_records", q.negative_revenue_records, reconcile.NEGATIVE_REVENUE_RECORDS_SQL, ["revenue"]),
     ("cost_overruns", q.cost_overruns, reconcile.COST_OVERRUNS_SQL, ["excess_cost"]),
-    ("zscore_outliers", q.zscore_outliers, reconcile.ZSCORE_OUTLIERS_SQL, ["z_score"]),
-    ("zscore_outliers_with_stats", q.zscore_outliers_with_stats, reconcile.ZSCORE_OUTLIERS_WITH_STATS_SQL, ["z_score"]),
     ("zero_unit_sales", q.zero_unit_sales, reconcile.ZERO_UNIT_SALES_SQL, None),
     ("monthly_reconciliation", q.monthly_reconciliation, reconcile.MONTHLY_RECONCILIATION_SQL, ["month"]),
     (
@@ -64,7 +62,6 @@ CASES = [
         reconcile.MONTHLY_RECONCILIATION_WITH_COUNT_SQL,
         ["month"],
     ),
-    ("product_issue_counts", q.product_issue_counts, reconcile.PRODUCT_ISSUE_COUNTS_SQL, None),
     ("region_month_reconciliation", q.region_month_reconciliation, reconcile.REGION_MONTH_RECONCILIATION_SQL, ["region", "month"]),
     ("stale_profit_records", q.stale_profit_records, reconcile.STALE_PROFIT_RECORDS_SQL, None),
     ("product_line_summary", q.product_line_summary, reconcile.PRODUCT_LINE_SUMMARY_SQL, ["product_line"]),

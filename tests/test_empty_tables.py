@@ -10,7 +10,7 @@ import pytest
 
 from ledgerlens.plans import queries as q
 
-TABLES = ["ledger", "feed_lines", "feed_files", "product_catalog", "lineitem", "orders", "customer", "nation", "region", "part"]
+TABLES = ["ledger", "feed_lines", "feed_files", "product_catalog", "ledger_files", "lineitem", "orders", "customer", "nation", "region", "part"]
 # Learning needs labelled rows to learn from.
 NEEDS_ROWS = {"anomaly_type_classifier"}
 QUERIES = sorted(
