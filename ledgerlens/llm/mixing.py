@@ -22,6 +22,8 @@ OTHERS = "*"
 EVEN = {OTHERS: 1.0}
 # Rows of one group that share a slot of its seeded order, on average.
 ROWS_PER_SLOT = 1000
+# Bits of the slot that one running total tells apart, so that a group has at most 1,024 sums to add up in order.
+BITS_AT_ONCE = 10
 
 
 def _path(levels: Sequence[str]) -> Column:
@@ -64,6 +66,27 @@ def allocate(
     return leaves.join(parents.select(F.col("parent").alias("leaf"), F.col("total").alias("target")), "leaf")
 
 
+def _edge(slots: DataFrame, bits: int) -> DataFrame:
+    """(_leaf, _slot, _before): the slot in which each group's tokens pass ``_rest``, and the tokens before it.
+
+    ``slots`` holds ``n`` tokens for each slot, a number whose top bits of ``bits`` are settled
+    first.  Only slots that share them are told apart by the next ones, so no group is summed up in one task.
+    """
+    so_far = Window.partitionBy("_leaf").orderBy("_part")
+    edge = None
+    for known in [*range(BITS_AT_ONCE, bits, BITS_AT_ONCE), bits]:
+        own = slots.withColumn("_before", F.lit(0))
+        if edge is not None:
+            own = slots.withColumn("_above", F.shiftright("_slot", above)).join(edge, ["_leaf", "_above"])
+        parts = own.withColumn("_part", F.shiftright("_slot", bits - known)).groupBy("_leaf", "_part", "_rest", "_before")
+        parts = parts.agg(F.sum("n").alias("n")).withColumn("_upto", F.col("_before") + F.sum("n").over(so_far))
+        first = F.min_by(F.struct("_part", (F.col("_upto") - F.col("n")).alias("_before")), "_part")
+        found = parts.where("_upto > _rest").groupBy("_leaf").agg(first.alias("first"))
+        above = bits - known
+        edge = bounded_broadcast(found.select("_leaf", F.col("first._part").alias("_above"), F.col("first._before").alias("_before")))
+    return edge.withColumnRenamed("_above", "_slot")
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Sequence[str] = ("domain", "lang", "source"),
@@ -106,11 +129,8 @@ def mix_sources(
         "_leaf", "mix_tokens", "_rest", draw(F.col("_epochs")).alias("_draw")
     )
     slotted = drawn.withColumn("_slot", F.shiftright("_draw", 64 - bits))
-    so_far = Window.partitionBy("_leaf").orderBy("_slot")
-    slots = slotted.groupBy("_leaf", "_slot", "_rest").agg(F.sum("mix_tokens").alias("n"))
-    slots = slots.withColumn("_upto", F.sum("n").over(so_far)).where("_upto > _rest")
-    edge = slots.groupBy("_leaf").agg(F.min("_slot").alias("_slot"), F.min_by(F.col("_upto") - F.col("n"), "_slot").alias("_before"))
-    edge = bounded_broadcast(edge)
+    slots = stored(slotted.groupBy("_leaf", "_slot", "_rest").agg(F.sum("mix_tokens").alias("n")))
+    edge = _edge(slots, bits)
     inside = slotted.join(edge, ["_leaf", "_slot"]).withColumn(
         "_upto", F.col("_before") + F.sum("mix_tokens").over(Window.partitionBy("_leaf").orderBy("_draw"))
     )

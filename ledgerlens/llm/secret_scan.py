@@ -15,9 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.expressions import ROW_KEY, let, with_row_key
+from ledgerlens.llm.expressions import ROW_KEY, let, running, with_row_key
 from ledgerlens.llm.trigram_query import trigram_query, trigrams_of
 
+SPAN = "struct<start:int,order:int,kind:string,end:int>"
+# Code points of a portion of a text that is read by position.
+PORTION = 1024
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -100,8 +104,6 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     pieces = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("before"), matches.alias("match"), judged.alias("judged")
     )
-    kind = "array<struct<start:int,order:int,kind:string,end:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + F.length(x["before"])
@@ -110,7 +112,7 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         more = F.when(F.length(x["judged"]) >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(F.coalesce(end, begin).alias("at"), more.alias("found"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    return running(pieces, SPAN, step)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -121,7 +123,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULE
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     trigrams = sorted(set().union(*map(trigrams_of, queries.values())))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    none = F.array().cast(f"array<{SPAN}>")
     keyed = with_row_key(docs)
     if trigrams:
         keyed = keyed.join(candidates(trigram_index(docs, trigrams), rules), ROW_KEY, "left")
@@ -139,17 +141,28 @@ def span_text(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping matches share one mask."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping matches share one mask.
+
+    A null text stays null.
+    """
 
     def step(state: Column, s: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], kept, F.lit(mask))).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    masked = F.aggregate("secrets", start, step, rest)
+        gap = F.array(F.struct(state["at"].alias("begin"), s["start"].alias("end")))
+        more = F.when(s["start"] < state["at"], state["found"]).otherwise(F.concat(state["found"], gap))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), more.alias("found"))
+
+    def masked(portions: Column) -> Column:
+        # Finding a position means reading all text before it, so only the portions that hold it are read.
+        def between(begin: Column, end: Column) -> Column:
+            first = F.floor(begin / PORTION).cast("int")
+            held = F.slice(portions, first + 1, F.floor(end / PORTION).cast("int") - first + 1)
+            return F.substring(F.array_join(held, ""), begin % PORTION + 1, end - begin)
+
+        gaps = running(F.col("secrets"), "struct<begin:int,end:int>", step)
+        kept = F.transform(gaps, lambda gap: F.concat(between(gap["begin"], gap["end"]), F.lit(mask)))
+        last = F.array_max(F.transform("secrets", lambda s: s["end"]))
+        return F.concat(F.array_join(kept, ""), between(last, F.length("text")))
+
+    portions = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PORTION}}}"), F.lit(0))
     found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, let(portions, masked)).otherwise(F.col("text"))).select(*docs.columns)

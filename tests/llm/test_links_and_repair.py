@@ -205,6 +205,28 @@ def test_keys_behind_long_headers_are_masked(spark):
     assert got[1].text == "before\n[SECRET]\nbehind it all" and got[1].kinds == "own" and got[2].text is None
 
 
+def test_very_many_secrets_in_one_text(spark):
+    """The keys are made up.  Characters beyond 16 bits and gaps of all sizes stand between them."""
+    parts = [f"AKIA{k:016d}{'𝄞é ' * (k % 7)} {'x' * (2500 if k % 999 == 0 else 1)}" for k in range(100_000)]
+    docs = spark.createDataFrame([(1, "".join(parts)), (2, "AKIA" + "0" * 16), (3, "")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert got == {1: re.sub(r"AKIA\d{16}", "[SECRET]", "".join(parts)), 2: "[SECRET]", 3: ""}
+
+
+def test_large_group_is_cut_by_totals_of_many_parts(spark, monkeypatch):
+    from ledgerlens.llm import mixing
+
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("abcd"), (F.col("id") % 9 + 1).cast("int")).alias("text"),
+        F.when(F.col("id") < 2900, "hot").otherwise("small").alias("source"),
+    )
+    mix = lambda: {(r.doc_id, r.mix_copies) for r in mixing.mix_sources(docs, ["source"], {"source": mixing.EVEN}, max_epochs=3).collect()}
+    whole = mix()
+    monkeypatch.setattr(mixing, "ROWS_PER_SLOT", 2)
+    monkeypatch.setattr(mixing, "BITS_AT_ONCE", 3)
+    assert mix() == whole and 2000 < len(whole) < 3000
+
+
 def test_pages_without_documents_and_with_columns_of_the_same_names(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     pages = spark.createDataFrame([(1, "http://a.example/", "<p>Hello there", "xx", "yy")] * 2, "page_id long, url string, html string, lang string, host string")
