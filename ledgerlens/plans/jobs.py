@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as audit_ops
-from ledgerlens.operators import audit_sql, reconcile, summaries, views
+from ledgerlens.operators import audit_sql, month_store, reconcile, summaries, views
 from ledgerlens.operators.findings import changed_findings
 from ledgerlens.operators.quality import ledger_latest_version
 from ledgerlens.operators.repair import repair_ledger
 from ledgerlens.operators.upsert import merge_latest
+from ledgerlens.operators.versions import ledger_history
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
 from ledgerlens.sources.ledger_files import ledger_file_records, with_record_rejection
@@ -221,6 +222,28 @@ def ledger_refresh_audit_job(
     return spark.read.parquet(changed_path)
 
 
+def ledger_history_job(
+    spark: SparkSession, ledger_path: str, feed_lines_path: str, feed_files_path: str, output_path: str
+) -> DataFrame:
+    """Write every version of each record, with the span in which it was valid, as a table of its own."""
+    feed_files = spark.read.parquet(feed_files_path)
+    accepted = accepted_lines(spark.read.parquet(feed_lines_path), feed_files)
+    _replace(ledger_history(spark.read.parquet(ledger_path), accepted, feed_files), output_path)
+    return spark.read.parquet(output_path)
+
+
+def month_refresh_job(
+    spark: SparkSession, ledger_path: str, feed_lines_path: str, feed_files_path: str, output_dir: str
+) -> DataFrame:
+    """Store the ledger by month, merge the deliveries into the months they touch, and write those months' figures."""
+    by_month, figures_path = os.path.join(output_dir, "ledger"), os.path.join(output_dir, "touched_months")
+    month_store.store_by_month(spark.read.parquet(ledger_path), by_month)
+    feed_files = spark.read.parquet(feed_files_path)
+    accepted = accepted_lines(spark.read.parquet(feed_lines_path), feed_files)
+    _replace(month_store.refresh_months(by_month, accepted, feed_files, os.path.join(output_dir, "_staged")), figures_path)
+    return spark.read.parquet(figures_path)
+
+
 def ledger_repair_job(spark: SparkSession, ledger_path: str, output_path: str) -> DataFrame:
     """Write the ledger with repaired dimension texts as a table of its own, and return it."""
     _replace(repair_ledger(spark.read.parquet(ledger_path)), output_path)

@@ -31,6 +31,7 @@ from ledgerlens.operators import (
     reconcile,
     sampling,
     summaries,
+    versions,
     views,
 )
 from ledgerlens.operators.upsert import merge_latest
@@ -391,6 +392,12 @@ def point_in_time_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.point_in_time_spikes(read_ledger(spark, data_dir), accepted, feed_files)
 
 
+def record_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed_files = read_feed_files(spark, data_dir)
+    accepted = feed.accepted_lines(read_feed_lines(spark, data_dir), feed_files)
+    return versions.record_id_collisions(read_ledger(spark, data_dir), accepted, feed_files)
+
+
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.monetary_unit_sample(audit_ops.audit(_latest(spark, data_dir)))
 
@@ -455,6 +462,16 @@ def ledger_refresh_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ledger_refresh_audit_job(spark, *tables, scratch_dir(spark, "ledger_refresh"))
 
 
+def ledger_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [table_path(data_dir, name) for name in ("ledger", "feed_lines", "feed_files")]
+    return jobs.ledger_history_job(spark, *tables, scratch_dir(spark, "ledger_history"))
+
+
+def month_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [table_path(data_dir, name) for name in ("ledger", "feed_lines", "feed_files")]
+    return jobs.month_refresh_job(spark, *tables, scratch_dir(spark, "month_refresh"))
+
+
 def ledger_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ledger_repair_job(spark, table_path(data_dir, "ledger"), scratch_dir(spark, "ledger_repair"))
 
