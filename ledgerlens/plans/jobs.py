@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as audit_ops
 from ledgerlens.operators import audit_sql, month_store, reconcile, summaries, views
+from ledgerlens.operators.dependencies import column_dependencies, dependency_breaks
 from ledgerlens.operators.findings import changed_findings
-from ledgerlens.operators.quality import ledger_latest_version
+from ledgerlens.operators.quality import ledger_deduplicated, ledger_latest_version
 from ledgerlens.operators.repair import repair_ledger
 from ledgerlens.operators.upsert import merge_latest
 from ledgerlens.operators.versions import ledger_history
+from ledgerlens.schema import LEDGER_CORE_COLUMNS
+from ledgerlens.session import stored
 from ledgerlens.sources.catalog import read_ledger_table, save_ledger_table
 from ledgerlens.sources.csv import read_ledger_csv, write_ledger_csv
 from ledgerlens.sources.ledger_files import ledger_file_records, with_record_rejection
@@ -117,9 +120,9 @@ def reconciliation_job(
     Returns (query_name, rows) for the result sets as written.
     """
     full_name = save_ledger_table(spark.read.parquet(ledger_path), table, database, database_location)
-    stored = read_ledger_table(spark, full_name)
+    table_rows = read_ledger_table(spark, full_name)
     paths = {name: os.path.join(output_dir, name) for name in RECONCILIATION_QUERIES}
-    _replace_all({name: query(stored) for name, query in RECONCILIATION_QUERIES.items()}, paths)
+    _replace_all({name: query(table_rows) for name, query in RECONCILIATION_QUERIES.items()}, paths)
     return _row_counts(spark, paths, "query_name")
 
 
@@ -244,6 +247,16 @@ def month_refresh_job(
     return spark.read.parquet(figures_path)
 
 
+def column_dependencies_job(spark: SparkSession, ledger_path: str, output_dir: str) -> DataFrame:
+    """Write the columns that determine others, and as a second dataset the rows that break each such rule."""
+    rows = stored(ledger_deduplicated(spark.read.parquet(ledger_path)).select(*LEDGER_CORE_COLUMNS))
+    found_path = os.path.join(output_dir, "dependencies")
+    column_dependencies(rows).write.parquet(found_path)
+    found = spark.read.parquet(found_path)
+    dependency_breaks(rows, found).write.parquet(os.path.join(output_dir, "breaks"))
+    return found
+
+
 def ledger_repair_job(spark: SparkSession, ledger_path: str, output_path: str) -> DataFrame:
     """Write the ledger with repaired dimension texts as a table of its own, and return it."""
     _replace(repair_ledger(spark.read.parquet(ledger_path)), output_path)

@@ -472,6 +472,10 @@ def month_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.month_refresh_job(spark, *tables, scratch_dir(spark, "month_refresh"))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.column_dependencies_job(spark, table_path(data_dir, "ledger"), scratch_dir(spark, "column_dependencies"))
+
+
 def ledger_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ledger_repair_job(spark, table_path(data_dir, "ledger"), scratch_dir(spark, "ledger_repair"))
 
