@@ -9,9 +9,10 @@
    What is left joins documents into clusters.
 4. Within each cluster the full sets are intersected, and exact links give the components.
 
-Large buckets and clusters are cut into blocks, and each pair of blocks is a task group of its
-own.  A group reports a spanning forest of its links, so output never grows with the square
-of a group.  A pair at the threshold shares no band with a probability of ``MISSED`` at most.
+Large buckets and clusters are cut into blocks that hold a few members in common.  What these
+leave unlinked is compared with all blocks, so the work on a group of near copies grows with its size.
+A task reports a spanning forest of its links, never all pairs.  A pair at the threshold shares no
+band with a probability of ``MISSED`` at most.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.expressions import ROW_KEY, with_row_key
@@ -35,10 +36,13 @@ MISSED = 1e-6
 # Members of a block, for signatures and for full sets.
 SIGNATURE_BLOCK = 4096
 SET_BLOCK = 512
+# Members that all blocks of a large group hold, on average.
+IN_COMMON = 8
 
 _U = np.uint64
 _FACTORS, _MASKS = constants(MINIMA, 11), constants(MINIMA, 12)
 FEATURES = "_id long, _digest long, n_shingles long, set_id binary, signature binary, bands array<long>"
+LINKS = "u long, v long"
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,17 +110,40 @@ def _features(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return find
 
 
-def _blocked(members: DataFrame, key: str, size: int) -> DataFrame:
-    """``members`` of groups with two or more, dealt to ``task`` groups of at most about two blocks of ``size``."""
-    counts = members.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / size).cast("int")
-    own = F.pmod(F.xxhash64("_id", F.lit(3)), blocks).cast("int")
-    pairs: Callable[[Column], Column] = lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other))
-    # With one block there is one task group; otherwise a block's own pairs are covered by its pairs with others.
-    others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != own)
+def _linked(members: DataFrame, key: str, size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (u, v) that join all members of each group of ``members`` which ``compare`` would link in any way.
+
+    A group of up to ``size`` is one task.  A larger one is first compared in blocks, all of which also hold a few
+    members in common.  That joins most of a group of near copies; only what stays outside its largest
+    part is then compared with every block.
+    """
+    counts = written(members.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")
+    blocks = lambda n: F.ceil(n / size).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+    block = lambda n, seed: F.pmod(F.xxhash64("_id", F.lit(seed)), n).cast("int")
+    n = blocks(F.col("members"))
+    common = (n > 1) & (block(F.col("members"), 4) < IN_COMMON)
+    tasks = F.transform(F.when(common, upto(n)).otherwise(F.array(block(n, 3))), lambda own: F.xxhash64(key, own))
+    links = compare(members.join(counts, key).withColumn("task", F.explode(tasks)))
+    crowded = counts.where(F.col("members") > size)
+    if crowded.isEmpty():
+        return links
+
+    parts = connected_components(links).toDF("_id", "_part")
+    labelled = members.join(crowded, key).join(parts, "_id", "left").withColumn("_part", F.coalesce("_part", "_id"))
+    largest = labelled.groupBy(key, "members", "_part").agg(F.count(F.lit(1)).alias("_n")).groupBy(key, "members")
+    largest = largest.agg(F.max(F.struct("_n", "_part")).alias("_largest")).where("members > _largest._n").drop("members")
+    inner, outer = blocks(F.col("_largest._n")), blocks(F.col("members") - F.col("_largest._n"))
+    own = block(outer, 5)
+    across = lambda outside, inside: F.xxhash64(key, F.lit(1), outside, inside)
+    outside = F.concat(
+        F.transform(upto(inner), lambda other: across(own, other)),
+        F.transform(F.filter(upto(outer), lambda x: x != own), lambda x: F.xxhash64(key, F.lit(2), F.least(own, x), F.greatest(own, x))),
     )
-    return members.join(counts, key).withColumn("task", F.explode(F.transform(others, pairs)))
+    inside = F.transform(upto(outer), lambda other: across(other, block(inner, 5)))
+    tasks = F.when(F.col("_part") == F.col("_largest._part"), inside).otherwise(outside)
+    rest = compare(labelled.join(largest, key).withColumn("task", F.explode(tasks)))
+    return parts.toDF("u", "v").union(rest)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -245,13 +272,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = linkable.join(classes, ["set_id", "_id"]).dropDuplicates(["set_id", "_id"])
 
     buckets = first.select("_id", "signature", F.explode("bands").alias("band"))
-    dealt = _by_task(_blocked(buckets, "band", SIGNATURE_BLOCK).select("task", "_id", "signature"))
-    clusters = connected_components(dealt.mapInArrow(_similar(least_estimate(percent)), "u long, v long"))
+    similar = lambda dealt: _by_task(dealt.select("task", "_id", "signature")).mapInArrow(_similar(least_estimate(percent)), LINKS)
+    clusters = connected_components(_linked(buckets, "band", SIGNATURE_BLOCK, similar))
 
     members = first.select(*ROW_KEY).join(clusters.withColumnRenamed("node", "_id"), "_id")
-    members = _blocked(members, "component", SET_BLOCK).select(*ROW_KEY, "task")
-    dealt = _by_task(keyed.select(*ROW_KEY, "text").join(members, ROW_KEY).select("task", "_id", "text"))
-    links = dealt.mapInArrow(_confirmed(percent), "u long, v long")
+    texts = keyed.select(*ROW_KEY, "text")
+    with_text = lambda dealt: texts.join(dealt.select(*ROW_KEY, "task"), ROW_KEY).select("task", "_id", "text")
+    links = _linked(members, "component", SET_BLOCK, lambda dealt: _by_task(with_text(dealt)).mapInArrow(_confirmed(percent), LINKS))
 
     # Equal sets, and rows that share an id, link classes too.
     same = linkable.join(classes.withColumnRenamed("_id", "v"), "set_id").select(F.col("_id").alias("u"), "v")
