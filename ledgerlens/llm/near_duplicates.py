@@ -276,7 +276,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     clusters = connected_components(_linked(buckets, "band", SIGNATURE_BLOCK, similar))
 
     members = first.select(*ROW_KEY).join(clusters.withColumnRenamed("node", "_id"), "_id")
-    texts = keyed.select(*ROW_KEY, "text")
+    # Only texts of clusters are shuffled again.
+    texts = written(keyed.select(*ROW_KEY, "text").join(members.select(*ROW_KEY), ROW_KEY), "members")
     with_text = lambda dealt: texts.join(dealt.select(*ROW_KEY, "task"), ROW_KEY).select("task", "_id", "text")
     links = _linked(members, "component", SET_BLOCK, lambda dealt: _by_task(with_text(dealt)).mapInArrow(_confirmed(percent), LINKS))
 
