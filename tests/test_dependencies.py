@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+from ledgerlens.operators import dependencies
 from ledgerlens.operators.dependencies import column_dependencies, dependency_breaks
 from ledgerlens.operators.quality import ledger_deduplicated
 from ledgerlens.plans import jobs
@@ -39,6 +40,16 @@ def test_dependencies_equal_a_search_of_every_set(spark, data_root):
     assert got == want and any("+" in own for own, _ in got)
 
 
+def test_values_that_many_rows_share_are_divided_by_further_columns(spark, monkeypatch):
+    columns = ["a", "b", "c", "d"]
+    rows = [(k % 2, k % 3 or None, k // 4 % 5, (k % 2) + 10 * (k // 4 % 5) + (k % 50 == 0)) for k in range(300)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    monkeypatch.setattr(dependencies, "ROWS_TOGETHER", 20)
+    monkeypatch.setattr(dependencies, "MOST_TOGETHER", 40)
+    got = {(r.determinant, r.dependent): (r.rows, r.exceptions) for r in column_dependencies(table, columns).collect()}
+    assert got == all_dependencies(rows, columns, 0.01, 0.02) and ("a+c", "d") in got
+
+
 def test_rows_at_both_limits_count_and_breaks_name_the_usual_value(spark):
     # Made-up codes: A goes with x but once; C stands alone; a missing value is no evidence.
     rows = [("A", "x")] * 49 + [("A", "y")] + [("B", "x")] * 2 + [("C", "z"), (None, "x"), ("A", None)]
