@@ -105,11 +105,14 @@ def reversal_matches(latest: DataFrame) -> DataFrame:
     return found.withColumn("remaining", (F.col("sale_revenue") + F.col("revenue")).cast("decimal(15,2)"))
 
 
-def canonical_column(rows: DataFrame, name: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` with ``_<name>``, the canonical spelling of a dimension; only distinct values are converted."""
-    values = rows.where(F.col(name).isNotNull()).select(F.col(name).alias("_value")).distinct()
-    side = bounded_broadcast(values.select("_value", canonical_spelling("_value").alias(f"_{name}")), max_broadcast_rows)
-    return rows.join(side, F.col(name) == F.col("_value"), "left").drop("_value").fillna("", [f"_{name}"])
+def canonical_columns(rows: DataFrame, names: list[str], max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` with ``_<name>``, the canonical spelling, for each dimension; distinct values are converted in one pass."""
+    values = rows.select(F.explode(F.array(*names)).alias("_value")).where("_value IS NOT NULL").distinct()
+    side = bounded_broadcast(values.select("_value", canonical_spelling("_value").alias("_form")), max_broadcast_rows)
+    for name in names:
+        forms = side.select(F.col("_value").alias("_written"), F.col("_form").alias(f"_{name}"))
+        rows = rows.join(forms, F.col(name) == F.col("_written"), "left").drop("_written")
+    return rows.fillna("", [f"_{name}" for name in names])
 
 
 def double_bookings(latest: DataFrame, max_days: int = 7, max_difference: float = 0.01) -> DataFrame:
@@ -119,25 +122,26 @@ def double_bookings(latest: DataFrame, max_days: int = 7, max_difference: float
     region or channel is empty).  Their revenues differ by ``max_difference`` of the larger amount at
     most, and their times by ``max_days`` days at most.
 
-    Time and amount are cut into stretches as long as the tolerance, so that twins lie in the same or
-    in neighbouring ones and the join needs equal keys only.
+    Time and amount are cut into stretches of some tolerances' length, and a record is repeated only for those
+    that its twins can lie in.  So the join needs equal keys only, and most records go to few stretches.
     """
     rows = latest.where("units_sold IS NOT NULL AND product IS NOT NULL AND revenue IS NOT NULL AND posted_at IS NOT NULL")
     rows = rows.select("record_id", "product", "region", "channel", "units_sold", "revenue", "posted_at")
-    for name in ("product", "region", "channel"):
-        rows = canonical_column(rows, name)
+    rows = canonical_columns(rows, ["product", "region", "channel"])
     keys = ["units_sold", "_product", "_region", "_channel", "_sign", "_time", "_amount"]
     width = -math.log1p(-max_difference) * (1 + 1e-9) if max_difference else 1e-9
-    amount = F.floor(F.coalesce(F.ln(F.abs(F.col("revenue").cast("double"))), F.lit(0.0)) / width)
+    amount = F.coalesce(F.ln(F.abs(F.col("revenue").cast("double"))), F.lit(0.0)) / width
+    day, days = F.datediff(F.col("posted_at"), F.lit("1970-01-01")), 2 * max(max_days, 1)
+    stretch = lambda value, length: F.floor(value / length)
     rows = rows.withColumns(
         {
             "_sign": F.signum(F.col("revenue").cast("double")).cast("int"),
-            "_time": F.floor(F.datediff(F.col("posted_at"), F.lit("1970-01-01")) / max(max_days, 1)),
-            "_amount": F.when(F.col("revenue") == 0, F.lit(0)).otherwise(amount),
+            "_time": stretch(day, days),
+            "_amount": stretch(amount, 4),
         }
     )
-    steps = lambda name, low, high: F.explode(F.sequence(F.col(name) - low, F.col(name) + high))
-    later = rows.withColumn("_time", steps("_time", 1, 0)).withColumn("_amount", steps("_amount", 1, 1))
+    later = rows.withColumn("_time", F.explode(F.sequence(stretch(day - max_days, days), "_time")))
+    later = later.withColumn("_amount", F.explode(F.sequence(stretch(amount - 1, 4), stretch(amount + 1, 4))))
     earlier = rows.select(
         *keys, F.col("record_id").alias("twin_id"), F.col("revenue").alias("twin_revenue"), F.col("posted_at").alias("twin_posted_at")
     )
