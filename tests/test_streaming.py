@@ -153,3 +153,19 @@ def test_one_wrong_future_month_drops_nothing_and_a_resent_file_counts_once(spar
     assert {m: r.lines for m, r in totals.items()} == {"2023-07": 2, "2023-08": 1}
     assert totals["2023-07"].total_revenue == Decimal("3.00")
     assert {m: r.lines for m, r in ahead.items()} == {"2099-01": 1}
+
+
+def test_all_tasks_share_the_lines_of_one_landed_file(spark, monkeypatch):
+    # Made-up lines, all in one file.
+    run = tempfile.mkdtemp(prefix="run-")
+    landing, manifest = os.path.join(run, "landing"), os.path.join(run, "manifest")
+    lines = [_line(1, k, f"TX{k}", "2023-01", "100.00") for k in range(40)]
+    spark.createDataFrame(lines, FEED_LINE_SCHEMA).coalesce(1).write.parquet(landing)
+    spark.createDataFrame(MANIFEST[:1], FEED_FILE_SCHEMA).write.parquet(manifest)
+    monkeypatch.setattr(feed_stream, "LINES_PER_TASK", 10)
+    stream = FeedStream(landing, manifest, os.path.join(run, "state"), os.path.join(run, "checkpoint"))
+    stream.run_available(spark)
+    written = [f for f in os.listdir(os.path.join(stream.table_path("lines"), "batch_id=0")) if f.endswith(".parquet")]
+    assert len(written) > 1
+    kpis = feed_stream.delivery_kpis_result(spark, stream).first()
+    assert (kpis.lines, kpis.accepted, kpis.revenue) == (40, 40, Decimal("4000.00"))
