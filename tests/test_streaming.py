@@ -169,3 +169,12 @@ def test_all_tasks_share_the_lines_of_one_landed_file(spark, monkeypatch):
     assert len(written) > 1
     kpis = feed_stream.delivery_kpis_result(spark, stream).first()
     assert (kpis.lines, kpis.accepted, kpis.revenue) == (40, 40, Decimal("4000.00"))
+
+
+def test_lines_are_typed_and_checked_in_compiled_code(spark):
+    # Lines made up for the test: numbers with white space around them, and several faults at once.
+    lines = [_line(1, 1, "A1", "2024-01", " \t100.00\n"), _line(1, 2, None, "2024-01-01", "1,000", units="2.5")]
+    checked = feed_stream.checked_lines(spark.createDataFrame(lines, FEED_LINE_SCHEMA))
+    assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
+    got = {r["line_no"]: (r["revenue"], r["reasons"]) for r in checked.collect()}
+    assert got == {1: (Decimal("100.00"), []), 2: (None, ["month", "record_id_missing", "revenue", "units_sold"])}
