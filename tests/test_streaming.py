@@ -178,3 +178,16 @@ def test_lines_are_typed_and_checked_in_compiled_code(spark):
     assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
     got = {r["line_no"]: (r["revenue"], r["reasons"]) for r in checked.collect()}
     assert got == {1: (Decimal("100.00"), []), 2: (None, ["month", "record_id_missing", "revenue", "units_sold"])}
+
+
+def test_landed_lines_are_not_held_while_they_are_typed(spark, monkeypatch):
+    # One line, made up for the test.
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([_line(1, 1, "A1", "2024-01", "100.00")], FEED_LINE_SCHEMA).write.parquet(f"{folder}/landing")
+    spark.createDataFrame([_file(1, "a.csv", "2024-01", 1)], FEED_FILE_SCHEMA).write.parquet(f"{folder}/manifest")
+    stream = FeedStream(f"{folder}/landing", f"{folder}/manifest", f"{folder}/state", f"{folder}/checkpoint")
+    stream._initialise(spark)
+    landed, typed, held = spark.read.schema(FEED_LINE_SCHEMA).parquet(f"{folder}/landing"), feed_stream.checked_lines, []
+    monkeypatch.setattr(feed_stream, "checked_lines", lambda lines: held.append(landed.storageLevel.useMemory) or typed(lines))
+    stream._process(landed, 0)
+    assert held == [False]
